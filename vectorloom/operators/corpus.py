@@ -29,8 +29,8 @@ def dedup_file_lines(lines: DataFrame) -> DataFrame:
 
 
 def distinct_sentences(lines: DataFrame) -> DataFrame:
-    """(path, sentence): the distinct cleaned lines of every file."""
-    return dedup_file_lines(lines).select("path", "sentence")
+    """(path, sentence): the distinct cleaned lines of every file, hash-partitioned on both."""
+    return lines.select("path", clean_line("line").alias("sentence")).distinct()
 
 
 def tokenize(df: DataFrame, keys: list[str], text_col: str) -> DataFrame:

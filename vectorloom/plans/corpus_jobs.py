@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from vectorloom.functions.text import doc_id
 from vectorloom.operators import corpus as ops
 from vectorloom.operators.embed import embed_sentences
-from vectorloom.operators.vocabulary import token_frequencies, top_tokens
+from vectorloom.operators import vocabulary as vocab_ops
 from vectorloom.plans.inputs import Lexicon, lexicon
 from vectorloom.session import run_dir
 from vectorloom.sources.csv_vectors import read_sentence_vector_csv, write_sentence_vectors
+from vectorloom.sources import stopwords, word_vectors
 from vectorloom.sources.tables import read_table
 
 
@@ -105,16 +106,16 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.when(denom > 0, F.col("n_known") / denom).alias("coverage"))
 
 
-def token_frequencies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of the distinct sentences with its counts and flags."""
     lex = lexicon(spark, data_dir)
-    return token_frequencies(ops.distinct_sentences(_lines(spark, data_dir)), lex.vocab,
+    return vocab_ops.token_frequencies(ops.distinct_sentences(_lines(spark, data_dir)), lex.vocab,
                              lex.stopwords, **lex.kwargs())
 
 
 def stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent tokens of the distinct sentences."""
-    return top_tokens(ops.distinct_sentences(_lines(spark, data_dir)), 20)
+    return vocab_ops.top_tokens(ops.distinct_sentences(_lines(spark, data_dir)), 20)
 
 
 def text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +126,23 @@ def text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_text(lines, location)
     publish_text(lines, location)
     return read_current_text(spark, location)
+
+
+def load_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-vector file rows with every component."""
+    return word_vectors.load_word_vectors(read_table(spark, data_dir, "word_vector_lines"))
+
+
+def load_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vector per word, the last valid line winning."""
+    return word_vectors.load_vocabulary(read_table(spark, data_dir, "word_vector_lines"))
+
+
+def word_vector_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A status for every line of the word-vector file."""
+    return word_vectors.word_vector_file_check(read_table(spark, data_dir, "word_vector_lines"))
+
+
+def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct stopwords."""
+    return stopwords.load_stopwords(read_table(spark, data_dir, "stopword_lines"))

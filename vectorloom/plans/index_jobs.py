@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vectorloom import DIM
 from vectorloom.functions.vectors import format_vector, to_sparse
 from vectorloom.operators import bucket_index as bi
+from vectorloom.operators import vocabulary as vocab_ops
 from vectorloom.operators.embed import embed_sentences
 from vectorloom.plans.corpus_jobs import embedded_corpus
 from vectorloom.plans.inputs import Lexicon, lexicon, requests, sentence_index_rows
@@ -207,3 +208,16 @@ def update_sentence_index(spark: SparkSession, data_dir: str, location: str | No
     delta = checkpoint(bi.bucket_directory(fresh))
     index_store.append_to_index(spark, location, fresh, delta)
     return index_store.open_index(spark, location).directory
+
+
+def lookup_query_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct token of the requests with its vector or a miss."""
+    lex = lexicon(spark, data_dir)
+    reqs = read_table(spark, data_dir, "search_requests")
+    return vocab_ops.lookup_words(reqs, "sentence", lex.vocab, vocab_rows=lex.vocab_rows)
+
+
+def query_token_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request tokens that are neither stopwords nor in the vocabulary, by request count."""
+    lex = lexicon(spark, data_dir)
+    return vocab_ops.token_misses(requests(spark, data_dir), lex.vocab, lex.stopwords, **lex.kwargs())
