@@ -55,3 +55,26 @@ def test_grouped_pairs_stay_in_their_group(spark, vectors):
     assert all(a % 3 == b % 3 for a, b in ((r._lid, r._rid) for r in pairs.collect()))
     assert pairs.count() == sum(1 for i in range(60) for j in range(60) if i % 3 == j % 3
                                 and np.linalg.norm(vectors[i] - vectors[j]) < 10.0)
+
+
+def test_lsh_strategies_agree(spark, vectors, monkeypatch):
+    from vectorloom.operators import lsh
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    numbered = spark.createDataFrame(rows, "_rid bigint, vector array<double>")
+    model = lsh.fit_lsh(numbered, 1.0, 3, seed=7)
+    buckets = {r._rid: {} for r in numbered.collect()}
+    for r in lsh.model_buckets(model, numbered, ["_rid"]).collect():
+        buckets[r._rid][r.table] = r.bucket
+    path = __import__("tempfile").mkdtemp() + "/m"
+    model.write().save(path)
+    planes = lsh.model_planes(spark, path)
+    results = []
+    for grouped in (True, False):
+        monkeypatch.setattr(lsh, "grouped_is_cheaper", lambda b, n, d, g=grouped: g)
+        knn = lsh.candidate_knn(model, planes, numbered, 1.0, 3, exclude_same=True)
+        ranked = rank_pairs(knn, 3, [F.col("_rid")]).select("_lid", "_rid", "rank").collect()
+        join = lsh.candidate_join(model, planes, numbered, 1.0, 2.5).select("_lid", "_rid").collect()
+        results.append((sorted(map(tuple, ranked)), sorted(map(tuple, join))))
+    assert results[0] == results[1]
+    for a, b in results[1][1]:
+        assert any(buckets[a][t] == buckets[b][t] for t in buckets[a])

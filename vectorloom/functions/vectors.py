@@ -26,9 +26,19 @@ def parse_number(token: Column) -> Column:
     return F.when(ok, token.try_cast("double"))
 
 
+# Characters of plain decimal numbers. Over this alphabet Spark's string-to-double cast
+# accepts exactly the decimal forms, so a whole array can be cast at once.
+DECIMAL_ALPHABET = r"^[0-9eE+\-.]*$"
+
+
 def parse_numbers(tokens: Column) -> Column:
-    """Read every element of an ``array<string>`` as a double (null when malformed)."""
-    return F.transform(tokens, parse_number)
+    """Read every element of an ``array<string>`` as a double (null when malformed).
+
+    Arrays whose tokens use only decimal-number characters take one vectorised
+    array cast; others (nan/inf spellings, stray letters) are read token by token.
+    """
+    fast = F.array_join(tokens, "").rlike(DECIMAL_ALPHABET)
+    return F.when(fast, tokens.try_cast("array<double>")).otherwise(F.transform(tokens, parse_number))
 
 
 def split_spaces(line: Column) -> Column:

@@ -55,7 +55,26 @@ def _exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", diff, diff))
 
 
-def _block_kernel(mode: str, k: int, threshold: float, exclude_same: bool):
+def _shared_bucket(ha: np.ndarray, hb: np.ndarray) -> np.ndarray:
+    """Boolean matrix: row i of ``ha`` and row j of ``hb`` agree in at least one column.
+
+    Each column's values are one-hot encoded and the encodings multiplied, so the
+    test is one matrix product; with many distinct values it compares directly.
+    """
+    blocks_a, blocks_b, width = [], [], 0
+    for t in range(ha.shape[1]):
+        values, inv = np.unique(np.concatenate([ha[:, t], hb[:, t]]), return_inverse=True)
+        width += len(values)
+        if width > 8192:
+            return (ha[:, None, :] == hb[None, :, :]).any(axis=2)
+        eye = np.eye(len(values), dtype=np.float32)
+        blocks_a.append(eye[inv[:len(ha)]])
+        blocks_b.append(eye[inv[len(ha):]])
+    return (np.hstack(blocks_a) @ np.hstack(blocks_b).T) > 0.5
+
+
+def _block_kernel(mode: str, k: int, threshold: float, exclude_same: bool,
+                  planes: np.ndarray | None, bucket_length: float):
     def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
             return pd.DataFrame({"_lid": [], "_rid": [], "distance": []})
@@ -63,6 +82,9 @@ def _block_kernel(mode: str, k: int, threshold: float, exclude_same: bool):
         b = _stack(right["_vec"])
         lid = left["_lid"].to_numpy()
         rid = right["_rid"].to_numpy()
+        if planes is not None:
+            ha = np.floor((a @ planes.T) / bucket_length).astype(np.int64)
+            hb = np.floor((b @ planes.T) / bucket_length).astype(np.int64)
         bn = np.einsum("ij,ij->i", b, b)
         out_l, out_r, out_d = [], [], []
         step = max(1, CHUNK_CELLS // max(1, len(b)))
@@ -73,6 +95,8 @@ def _block_kernel(mode: str, k: int, threshold: float, exclude_same: bool):
             slack = 1e-9 * (an[:, None] + bn[None, :] + 1.0)
             if exclude_same:
                 d2[lid[s:s + step][:, None] == rid[None, :]] = np.inf
+            if planes is not None:
+                d2[~_shared_bucket(ha[s:s + step], hb)] = np.inf
             if mode == "knn":
                 kk = min(k, d2.shape[1])
                 kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
@@ -104,11 +128,14 @@ def _blocks(n: int, block_rows: int) -> int:
 
 def block_pairs(left: DataFrame, right: DataFrame, *, mode: str, k: int = 0,
                 threshold: float = 0.0, exclude_same: bool = False,
-                group_cols: list[str] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                group_cols: list[str] | None = None, block_rows: int = BLOCK_ROWS,
+                planes=None, bucket_length: float = 1.0) -> DataFrame:
     """(_lid, _rid, distance) candidate pairs from numbered sides.
 
     ``left`` has (_lid, _vec[, group_cols]) and ``right`` (_rid, _vec[, group_cols]);
-    both should be materialised. ``mode`` is ``knn`` (each left row's ``k`` nearest
+    both should be materialised. With ``planes`` (one projection vector per hash
+    table) only pairs whose ``floor(dot(v, plane) / bucket_length)`` agree in some
+    table count. ``mode`` is ``knn`` (each left row's ``k`` nearest
     per block, ties at the boundary included) or ``join`` (pairs with distance
     below ``threshold``). ``exclude_same`` drops pairs with ``_lid == _rid``.
     With ``group_cols`` only rows of equal groups meet, and each group is split
@@ -138,7 +165,8 @@ def block_pairs(left: DataFrame, right: DataFrame, *, mode: str, k: int = 0,
                       F.pmod(F.xxhash64("_rid"), rb).cast("int").alias("_rb"),
                       F.explode(F.sequence(F.lit(0), lb - 1)).alias("_lb"))
     keys = [*groups, "_lb", "_rb"]
-    kernel = _block_kernel(mode, k, threshold, exclude_same)
+    proj = None if planes is None else np.asarray(planes, dtype=np.float64)
+    kernel = _block_kernel(mode, k, threshold, exclude_same, proj, float(bucket_length))
     return (lx.groupBy(*keys).cogroup(rx.groupBy(*keys))
             .applyInPandas(lambda l, r: kernel(l, r), PAIR_SCHEMA))
 

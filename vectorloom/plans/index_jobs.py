@@ -164,9 +164,11 @@ def search_index(spark: SparkSession, location: str, queries: DataFrame,
     idx = index_store.open_index(spark, location)
     meta = idx.meta
     directory = checkpoint(idx.directory)
+    queries = checkpoint(queries, "search_queries")
     codes = queries.select(bi.hash_code(F.col("vector"), meta["pivot"], meta["r"]).alias("hash_code"))
-    walk = bi.probe_sequence(directory, k).select("start_code", F.col("hash_code").alias("_visit"))
-    visited = (bi.nearest_bucket(codes, directory).join(walk, "start_code")
+    positions, walks = bi.prepare_walks(directory, k)
+    walk = walks.select("start_code", F.col("hash_code").alias("_visit"))
+    visited = (bi.nearest_bucket(codes, directory, positions).join(walk, "start_code")
                .select(F.col("_visit").alias("hash_code")).distinct())
     n_codes = directory.count()
     rows = idx.rows
@@ -176,7 +178,7 @@ def search_index(spark: SparkSession, location: str, queries: DataFrame,
     else:
         rows = rows.join(visited, "hash_code", "left_semi")
     res = bi.walk_search(queries, "query_id", rows, directory, meta["pivot"], meta["r"], k,
-                         meta["dim"])
+                         meta["dim"], walks=(positions, walks))
     return res.select("query_id", "rank", "id", "sentence", "distance")
 
 

@@ -93,9 +93,9 @@ def word_neighbors_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_neighbors_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearest other words among those sharing a bucket of the word hashing model."""
     vocab = _vocab(spark, data_dir)
-    _, location = _fit_and_save(spark, vocab, WORD_BUCKET, WORD_TABLES, "word_lsh")
+    model, location = _fit_and_save(spark, vocab, WORD_BUCKET, WORD_TABLES, "word_lsh")
     planes = lsh.model_planes(spark, location + "/model")
-    pairs = lsh.candidate_knn(vocab, planes, WORD_BUCKET, WORD_K, exclude_same=True)
+    pairs = lsh.candidate_knn(model, planes, vocab, WORD_BUCKET, WORD_K, exclude_same=True)
     return _word_ranked(vocab, pairs)
 
 
@@ -120,9 +120,9 @@ def exact_sentence_self_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_lsh_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearest index rows among those sharing a bucket (the row itself included)."""
     index = _index(spark, data_dir)
-    _, location = _fit_and_save(spark, index, SENTENCE_BUCKET, SENTENCE_TABLES, "sentence_lsh")
+    model, location = _fit_and_save(spark, index, SENTENCE_BUCKET, SENTENCE_TABLES, "sentence_lsh")
     planes = lsh.model_planes(spark, location + "/model")
-    pairs = lsh.candidate_knn(index, planes, SENTENCE_BUCKET, SENTENCE_K, exclude_same=False)
+    pairs = lsh.candidate_knn(model, planes, index, SENTENCE_BUCKET, SENTENCE_K, exclude_same=False)
     right = index.select("_rid", "id", "sentence", "vector_text")
     ranked = rank_pairs(pairs.join(right, "_rid"), SENTENCE_K, _sentence_order())
     left = index.select(F.col("_rid").alias("_lid"), F.col("id").alias("query_id"),
@@ -148,9 +148,9 @@ def exact_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_sentence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered pairs closer than 1.5 that share a bucket in one of 3 tables of length 50."""
     index = _index(spark, data_dir)
-    _, location = _fit_and_save(spark, index, JOIN_BUCKET, JOIN_TABLES, "sentence_join_lsh")
+    model, location = _fit_and_save(spark, index, JOIN_BUCKET, JOIN_TABLES, "sentence_join_lsh")
     planes = lsh.model_planes(spark, location + "/model")
-    return _pair_rows(index, lsh.candidate_join(index, planes, JOIN_BUCKET, JOIN_THRESHOLD))
+    return _pair_rows(index, lsh.candidate_join(model, planes, index, JOIN_BUCKET, JOIN_THRESHOLD))
 
 
 def lsh_join_recall(spark: SparkSession, data_dir: str) -> DataFrame:

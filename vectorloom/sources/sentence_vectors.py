@@ -15,10 +15,11 @@ def load_sentence_vectors(rows: DataFrame, text_col: str = "vector", dim: int =
     Two-space and JSON texts parse alike; malformed numbers are null elements. A
     row is valid iff its vector has ``dim`` finite numbers.
     """
-    return rows.select(
-        "id", "sentence", F.col(text_col).alias("vector_text"),
-    ).withColumn("vector", parse_vector_text(F.col("vector_text"))) \
-        .withColumn("is_valid", is_finite_vector(F.col("vector"), dim))
+    parsed = rows.select("id", "sentence", F.col(text_col).alias("vector_text"),
+                         parse_vector_text(F.col(text_col)).alias("vector"))
+    # A one-element inline keeps later filters on the vector from being inlined over the parse.
+    once = parsed.select(F.inline(F.array(F.struct("id", "sentence", "vector_text", "vector"))))
+    return once.withColumn("is_valid", is_finite_vector(F.col("vector"), dim))
 
 
 def index_rows(rows: DataFrame, text_col: str = "vector", dim: int = DIM) -> DataFrame:

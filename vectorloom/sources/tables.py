@@ -60,9 +60,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    A table stored as one large row group is read by a single task; every per-row
+    step after it (parsing, tokenising) would then run on one core. Large inputs
+    have far more splits than cores and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables whose jobs begin with a shuffle (per-file dedup, listings); spreading them first
+# would only add an exchange.
+SHUFFLED_FIRST = {"corpus_lines", "stopword_lines", "store_listing"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read raw table ``name`` from ``data_dir`` with its declared schema.
+
+    Tables parsed or trained on row by row are spread over all cores when the
+    scan yields fewer splits than that.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return df if name in SHUFFLED_FIRST else spread(df)
 
 
 def row_count(spark: SparkSession, data_dir: str, name: str) -> int:
