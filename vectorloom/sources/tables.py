@@ -73,19 +73,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-# Tables whose jobs begin with a shuffle (per-file dedup, listings); spreading them first
-# would only add an exchange.
-SHUFFLED_FIRST = {"corpus_lines", "stopword_lines", "store_listing"}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``data_dir`` with its declared schema.
 
-    Tables parsed or trained on row by row are spread over all cores when the
-    scan yields fewer splits than that.
+    A scan that yields fewer splits than the cluster has cores is spread over
+    all cores before any per-row work.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return df if name in SHUFFLED_FIRST else spread(df)
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
 def row_count(spark: SparkSession, data_dir: str, name: str) -> int:
