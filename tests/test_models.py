@@ -52,3 +52,27 @@ def test_classifiers_recover_separable_species(spark):
         scored = cl.score(cl.fit_classifier(data, kind), data).collect()
         assert sum(r.label == r.prediction for r in scored) / len(scored) > 0.95
         assert all(abs(sum(r.probability) - 1.0) < 1e-9 for r in scored)
+
+
+def test_exported_coefficients_reproduce_predictions(spark):
+    import math
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for i in range(150):
+        sp = ["alba", "borealis", "caerulea"][i % 3]
+        base = {"alba": 1.0, "borealis": 4.0, "caerulea": 7.0}[sp]
+        rows.append((i, base + rnd.random(), 3.0 + rnd.random(), base + rnd.random(), 0.5 + rnd.random(), sp))
+    df = spark.createDataFrame(rows, "sample_id bigint, sepal_length double, sepal_width double, "
+                                     "petal_length double, petal_width double, species string")
+    valid = cl.load_flower_samples(df).where("is_valid")
+    data = cl.labelled(valid, cl.index_labels(valid))
+    model = cl.fit_classifier(data, "logistic")
+    table = cl.logistic_coefficients(model)
+    by_label = {}
+    for label, term, value in table:
+        by_label.setdefault(label, {})[term] = value
+    for r in cl.score(model, data).join(data.select("sample_id", *cl.FEATURES), "sample_id").collect():
+        scores = {lab: t["intercept"] + sum(t[f] * r[f] for f in cl.FEATURES) for lab, t in by_label.items()}
+        assert max(scores, key=scores.get) == r.prediction
+        assert not math.isnan(sum(scores.values()))

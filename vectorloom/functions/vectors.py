@@ -127,3 +127,15 @@ def _sum_left(terms: list[Column]) -> Column:
     for t in terms[1:]:
         total = total + t
     return total
+
+
+def to_ml_vector(vec: Column) -> Column:
+    """``array<double>`` to an MLlib dense vector, for MLlib estimators."""
+    from pyspark.ml.functions import array_to_vector
+    return array_to_vector(vec)
+
+
+def from_ml_vector(vec: Column) -> Column:
+    """An MLlib vector (dense or sparse) to ``array<double>``."""
+    from pyspark.ml.functions import vector_to_array
+    return vector_to_array(vec)

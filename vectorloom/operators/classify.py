@@ -78,3 +78,19 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def confusion(scored: DataFrame) -> DataFrame:
     """(label, prediction, n) for every pair that occurs."""
     return scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
+def logistic_coefficients(model: PipelineModel) -> list[tuple[float, str, float]]:
+    """(label, term, value) rows of a fitted logistic regression: one per feature and an intercept.
+
+    With these rows any SQL engine scores a sample: per label, the intercept plus
+    the sum of value * feature, then the largest score (or a softmax) wins.
+    """
+    lr = model.stages[-1]
+    matrix = lr.coefficientMatrix.toArray()
+    intercepts = list(lr.interceptVector.toArray())
+    rows = []
+    for label, coefs in enumerate(matrix):
+        rows.append((float(label), "intercept", float(intercepts[label])))
+        rows.extend((float(label), name, float(v)) for name, v in zip(FEATURES, coefs))
+    return rows

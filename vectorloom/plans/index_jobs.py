@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,35 +155,55 @@ def search_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select("query_id", "rank", "id", "sentence", "distance")
 
 
-def search_index(spark: SparkSession, location: str, queries: DataFrame,
-                 k: int = K) -> DataFrame:
-    """Answer (query_id, vector) queries from the stored index at ``location``.
+@dataclass
+class Searcher:
+    """A stored index opened once, with its bucket walks, for many search batches."""
 
-    Pivot, r and directory come from the stored metadata. Only buckets that some
-    walk visits are read: the bucket rows are semi-joined with the visited codes
-    before the search, which prunes the partitioned scan.
-    """
+    meta: dict
+    directory: DataFrame
+    rows: DataFrame
+    positions: DataFrame
+    walks: DataFrame
+    n_codes: int
+    k: int
+
+
+def open_searcher(spark: SparkSession, location: str, k: int = K) -> Searcher:
+    """Read pivot, r and directory from the stored metadata and prepare the walks."""
     idx = index_store.open_index(spark, location)
-    meta = idx.meta
     directory = checkpoint(idx.directory)
+    positions, walks = bi.prepare_walks(directory, k)
+    return Searcher(idx.meta, directory, idx.rows, positions, walks, directory.count(), k)
+
+
+def search_with(searcher: Searcher, queries: DataFrame) -> DataFrame:
+    """Answer (query_id, vector) queries, reading only the buckets their walks visit.
+
+    Visited codes are at most the directory's codes; up to 100k of them are
+    listed as a partition filter, more are semi-joined with the bucket rows.
+    """
+    meta = searcher.meta
     queries = checkpoint(queries, "search_queries")
     codes = queries.select(bi.hash_code(F.col("vector"), meta["pivot"], meta["r"]).alias("hash_code"))
-    positions, walks = bi.prepare_walks(directory, k)
-    walk = walks.select("start_code", F.col("hash_code").alias("_visit"))
-    visited = (bi.nearest_bucket(codes, directory, positions).join(walk, "start_code")
+    walk = searcher.walks.select("start_code", F.col("hash_code").alias("_visit"))
+    visited = (bi.nearest_bucket(codes, searcher.directory, searcher.positions).join(walk, "start_code")
                .select(F.col("_visit").alias("hash_code")).distinct())
-    n_codes = directory.count()
-    rows = idx.rows
-    if n_codes <= 100_000:
+    rows = searcher.rows
+    if searcher.n_codes <= 100_000:
         wanted = [r[0] for r in visited.collect()]
         rows = rows.where(F.col("hash_code").isin(wanted))
     else:
         rows = rows.join(visited, "hash_code", "left_semi")
-    res = bi.walk_search(queries, "query_id", rows, directory, meta["pivot"], meta["r"], k,
-                         meta["dim"], walks=(positions, walks))
+    res = bi.walk_search(queries, "query_id", rows, searcher.directory, meta["pivot"], meta["r"],
+                         searcher.k, meta["dim"], walks=(searcher.positions, searcher.walks))
     return res.select("query_id", "rank", "id", "sentence", "distance")
 
 
+def search_index(spark: SparkSession, location: str, queries: DataFrame, k: int = K) -> DataFrame:
+    """Answer (query_id, vector) queries from the stored index at ``location``."""
+    return search_with(open_searcher(spark, location, k), queries)
+
+
 def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the index, then answer every request from the stored index alone."""
     location = run_dir(spark, "sentence_index")

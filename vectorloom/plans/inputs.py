@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorloom.session import checkpoint
 from vectorloom.sources.sentence_vectors import index_rows
 from vectorloom.sources.stopwords import load_stopwords
 from vectorloom.sources.tables import read_table, row_count
@@ -25,6 +26,11 @@ class Lexicon:
     def kwargs(self) -> dict:
         return {"vocab_rows": self.vocab_rows, "stop_rows": self.stop_rows}
 
+    def materialized(self) -> "Lexicon":
+        """The same lexicon stored once, for jobs that use it many times (streams)."""
+        return Lexicon(checkpoint(self.vocab, "vocabulary"), checkpoint(self.stopwords, "stopwords"),
+                       self.vocab_rows, self.stop_rows)
+
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """Vocabulary from word_vector_lines and stopwords from stopword_lines.

@@ -123,3 +123,11 @@ def species_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFra
     test = F.pmod(F.col("sample_id"), F.lit(HOLDOUT_MODULUS)) == 0
     model = cl.fit_classifier(rows.where(~test), "logistic")
     return cl.confusion(cl.score(model, rows.where(test)))
+
+
+def export_species_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The species logistic regression as (label, term, value) rows, scorable in plain SQL."""
+    rows, _ = _labelled(spark, data_dir)
+    model = cl.fit_classifier(rows, "logistic")
+    model.write().save(run_dir(spark, "species_logistic_model"))
+    return spark.createDataFrame(cl.logistic_coefficients(model), "label double, term string, value double")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vectorloom.operators.embed import embed_sentences
-from vectorloom.plans.index_jobs import search_index
+from vectorloom.plans.index_jobs import open_searcher, search_with
 from vectorloom.plans.inputs import Lexicon
 from vectorloom.sources import versioned
 from vectorloom.sources.tables import SCHEMAS
@@ -33,11 +33,17 @@ def request_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
 def start_request_search(spark: SparkSession, folder: str, index_location: str, output: str,
                          checkpoint: str, lex: Lexicon, *, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start answering the requests in ``folder`` from the index at ``index_location``."""
+    """Start answering the requests in ``folder`` from the index at ``index_location``.
+
+    The index, its walks and the lexicon are prepared once; each batch only
+    embeds its requests and reads the buckets their walks visit.
+    """
+    searcher = open_searcher(spark, index_location)
+    lex = lex.materialized()
+
     def answer(batch: DataFrame, batch_id: int) -> None:
         vectors = embed_sentences(batch, ["query_id"], "sentence", lex.vocab, lex.stopwords, **lex.kwargs())
-        versioned.publish_keyed(search_index(spark, index_location, vectors), output,
-                                f"batch-{batch_id:012d}")
+        versioned.publish_keyed(search_with(searcher, vectors), output, f"batch-{batch_id:012d}")
 
     writer = (request_stream(spark, folder, max_files_per_trigger).writeStream
               .foreachBatch(answer).option("checkpointLocation", checkpoint))
