@@ -49,7 +49,7 @@ def _index(spark):
 def test_stored_index_prunes_and_answers_like_memory(spark, scratch):
     rows = _index(spark)
     p = bi.choose_pivot(rows)
-    hashed = rows.withColumn("hash_code", bi.hash_code(F.col("vector"), p["pivot"], 0.5))
+    hashed = rows.withColumn("hash_code", bi.hash_code("vector", p["pivot"], 0.5))
     directory = bi.bucket_directory(hashed)
     meta = {**{k: p[k] for k in ("pivot_id", "pivot_sentence", "pivot")}, "r": 0.5, "dim": 2}
     index_store.write_index(hashed, directory, meta, scratch + "/idx")

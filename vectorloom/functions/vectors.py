@@ -73,33 +73,49 @@ def component(vec: Column, i: int) -> Column:
     return F.get(vec, i)
 
 
-def dot_literal(vec: Column, other: Sequence[float]) -> Column:
-    """Dot product with a constant vector, summed in component order."""
-    terms = [component(vec, i) * F.lit(float(v)) for i, v in enumerate(other)]
-    return _sum_left(terms)
+def sql_double(x: float) -> str:
+    """A SQL double literal that reads back as exactly ``x``."""
+    text = repr(float(x))
+    return text if "e" in text else text + "D"
 
 
-def dot(a: Column, b: Column, dim: int) -> Column:
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sum_sql(terms: list[str]) -> str:
+    return "(" + " + ".join(terms) + ")"
+
+
+def dot_literal(vec: str, other: Sequence[float]) -> Column:
+    """Dot product of column ``vec`` with a constant vector, summed in component order.
+
+    The unrolled sum is written as one SQL expression: a single parse on the
+    driver, plain arithmetic inside whole-stage code generation on executors.
+    """
+    v = _quoted(vec)
+    return F.expr(_sum_sql([f"get({v}, {i}) * {sql_double(x)}" for i, x in enumerate(other)]))
+
+
+def dot(a: str, b: str, dim: int) -> Column:
     """Dot product of two vector columns of length ``dim``, in component order."""
-    return _sum_left([component(a, i) * component(b, i) for i in range(dim)])
+    qa, qb = _quoted(a), _quoted(b)
+    return F.expr(_sum_sql([f"get({qa}, {i}) * get({qb}, {i})" for i in range(dim)]))
 
 
-def distance(a: Column, b: Column, dim: int) -> Column:
+def distance(a: str, b: str, dim: int) -> Column:
     """Euclidean distance of two vector columns of length ``dim``."""
-    terms = []
-    for i in range(dim):
-        d = component(a, i) - component(b, i)
-        terms.append(d * d)
-    return F.sqrt(_sum_left(terms))
+    qa, qb = _quoted(a), _quoted(b)
+    terms = [f"(get({qa}, {i}) - get({qb}, {i})) * (get({qa}, {i}) - get({qb}, {i}))" for i in range(dim)]
+    return F.expr(f"sqrt({_sum_sql(terms)})")
 
 
-def distance_literal(vec: Column, other: Sequence[float]) -> Column:
-    """Euclidean distance to a constant vector."""
-    terms = []
-    for i, v in enumerate(other):
-        d = component(vec, i) - F.lit(float(v))
-        terms.append(d * d)
-    return F.sqrt(_sum_left(terms))
+def distance_literal(vec: str, other: Sequence[float]) -> Column:
+    """Euclidean distance of column ``vec`` to a constant vector."""
+    v = _quoted(vec)
+    terms = [f"(get({v}, {i}) - {sql_double(x)}) * (get({v}, {i}) - {sql_double(x)})"
+             for i, x in enumerate(other)]
+    return F.expr(f"sqrt({_sum_sql(terms)})")
 
 
 def format_vector(vec: Column, separator: str) -> Column:
@@ -122,12 +138,6 @@ def from_sparse(sparse: Column) -> Column:
                                             F.lit(0.0)))
 
 
-def _sum_left(terms: list[Column]) -> Column:
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
 
 def to_ml_vector(vec: Column) -> Column:
     """``array<double>`` to an MLlib dense vector, for MLlib estimators."""

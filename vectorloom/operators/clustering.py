@@ -52,7 +52,7 @@ def with_centre_distance(assigned: DataFrame, centres: Sequence[Sequence[float]]
     """Add ``distance``, the Euclidean distance of each row to its cluster's centre."""
     table = centres_table(assigned.sparkSession, centres)
     return (assigned.join(F.broadcast(table), "cluster")
-            .withColumn("distance", distance(F.col("vector"), F.col("centre"), dim)).drop("centre"))
+            .withColumn("distance", distance("vector", "centre", dim)).drop("centre"))
 
 
 def assign_nearest(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:

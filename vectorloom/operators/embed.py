@@ -37,17 +37,21 @@ def _token_rows(df: DataFrame, keys: list[str], text_col: str,
     return toks.join(maybe_broadcast(voc, vocab_rows, VOCAB_ROW_BYTES), "word", "left")
 
 
+_USED = "_is_stop IS NULL AND _wv IS NOT NULL"
+
+
 def _aggregate(toks: DataFrame, keys: list[str], dim: int) -> DataFrame:
-    used = F.col("_is_stop").isNull() & F.col("_wv").isNotNull()
-    sums = [F.sum(F.when(used, F.get(F.col("_wv"), i))).alias(f"_s{i}") for i in range(dim)]
+    # The per-component sums and the mean vector are written as SQL text: one parse each
+    # on the driver instead of hundreds of nested column objects.
+    sums = [F.expr(f"sum(CASE WHEN {_USED} THEN get(_wv, {i}) END)").alias(f"_s{i}") for i in range(dim)]
     agg = toks.groupBy(*keys).agg(
         F.count("word").alias("n_tokens"),
         F.count(F.when(F.col("_is_stop"), 1)).alias("n_stop"),
-        F.count(F.when(used, 1)).alias("n_known"),
+        F.expr(f"count(CASE WHEN {_USED} THEN 1 END)").alias("n_known"),
         *sums,
     )
-    n = F.col("n_known")
-    vector = F.array(*[F.when(n > 0, F.col(f"_s{i}") / n).otherwise(F.lit(0.0)) for i in range(dim)])
+    vector = F.expr("array(" + ", ".join(
+        f"CASE WHEN n_known > 0 THEN _s{i} / n_known ELSE 0D END" for i in range(dim)) + ")")
     return agg.select(*keys, vector.alias("vector"), "n_tokens", "n_stop", "n_known",
                       (F.col("n_tokens") - F.col("n_stop") - F.col("n_known")).alias("n_unknown"))
 

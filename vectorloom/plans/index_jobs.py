@@ -63,7 +63,7 @@ def sample_pivot(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame
 def _hashed_index(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame]:
     rows = checkpoint(sentence_index_rows(spark, data_dir))
     p = bi.choose_pivot(rows)
-    return p, rows.withColumn("hash_code", bi.hash_code(F.col("vector"), p["pivot"], R))
+    return p, rows.withColumn("hash_code", bi.hash_code("vector", p["pivot"], R))
 
 
 def hash_sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def nearest_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     p, hashed = _hashed_index(spark, data_dir)
     directory = checkpoint(bi.bucket_directory(hashed))
     q = _query_vectors(spark, data_dir, lex).select(
-        "query_id", bi.hash_code(F.col("vector"), p["pivot"], R).alias("hash_code"))
+        "query_id", bi.hash_code("vector", p["pivot"], R).alias("hash_code"))
     return q.join(bi.nearest_bucket(q, directory), "hash_code").select("query_id", "hash_code",
                                                                         "start_code")
 
@@ -184,7 +184,7 @@ def search_with(searcher: Searcher, queries: DataFrame) -> DataFrame:
     """
     meta = searcher.meta
     queries = checkpoint(queries, "search_queries")
-    codes = queries.select(bi.hash_code(F.col("vector"), meta["pivot"], meta["r"]).alias("hash_code"))
+    codes = queries.select(bi.hash_code("vector", meta["pivot"], meta["r"]).alias("hash_code"))
     walk = searcher.walks.select("start_code", F.col("hash_code").alias("_visit"))
     visited = (bi.nearest_bucket(codes, searcher.directory, searcher.positions).join(walk, "start_code")
                .select(F.col("_visit").alias("hash_code")).distinct())
@@ -228,7 +228,7 @@ def update_sentence_index(spark: SparkSession, data_dir: str, location: str | No
         .select("id", "sentence", "vector").dropDuplicates(["id", "sentence", "vector"])
     fresh = new.join(idx.rows.select("id", "sentence", "vector"), ["id", "sentence", "vector"], "left_anti")
     fresh = checkpoint(fresh.select("id", "sentence", format_vector(F.col("vector"), "  ").alias("vector_text"),
-                                    "vector", bi.hash_code(F.col("vector"), pivot, r).alias("hash_code")))
+                                    "vector", bi.hash_code("vector", pivot, r).alias("hash_code")))
     delta = checkpoint(bi.bucket_directory(fresh))
     index_store.append_to_index(spark, location, fresh, delta)
     return index_store.open_index(spark, location).directory
