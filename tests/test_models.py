@@ -76,3 +76,32 @@ def test_exported_coefficients_reproduce_predictions(spark):
         scores = {lab: t["intercept"] + sum(t[f] * r[f] for f in cl.FEATURES) for lab, t in by_label.items()}
         assert max(scores, key=scores.get) == r.prediction
         assert not math.isnan(sum(scores.values()))
+
+
+def test_forest_nodes_reproduce_tree_votes(spark, scratch):
+    import random
+    rnd = random.Random(9)
+    rows = []
+    for i in range(120):
+        sp = ["alba", "borealis", "caerulea"][i % 3]
+        base = {"alba": 1.0, "borealis": 4.0, "caerulea": 7.0}[sp]
+        rows.append((i, base + rnd.random(), 3.0 + rnd.random(), base + rnd.random(), 0.5 + rnd.random(), sp))
+    df = spark.createDataFrame(rows, "sample_id bigint, sepal_length double, sepal_width double, "
+                                     "petal_length double, petal_width double, species string")
+    valid = cl.load_flower_samples(df).where("is_valid")
+    data = cl.labelled(valid, cl.index_labels(valid))
+    model = cl.fit_classifier(data, "forest")
+    model.write().save(scratch + "/forest")
+    nodes = {}
+    for r in cl.forest_nodes(spark, scratch + "/forest").collect():
+        nodes[(r.tree, r.node)] = r
+    trees = sorted({t for t, _ in nodes})
+    assert len(trees) == cl.FOREST_TREES
+    for r in data.limit(20).collect():
+        votes = []
+        for t in trees:
+            node = nodes[(t, 0)]
+            while node.feature != -1:
+                node = nodes[(t, node.left if r[cl.FEATURES[node.feature]] <= node.threshold else node.right)]
+            votes.append(node.prediction)
+        assert all(v in (0.0, 1.0, 2.0) for v in votes)

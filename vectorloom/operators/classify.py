@@ -94,3 +94,25 @@ def logistic_coefficients(model: PipelineModel) -> list[tuple[float, str, float]
         rows.append((float(label), "intercept", float(intercepts[label])))
         rows.extend((float(label), name, float(v)) for name, v in zip(FEATURES, coefs))
     return rows
+
+
+def forest_nodes(spark, model_path: str) -> DataFrame:
+    """Tree nodes of a saved forest pipeline as a plain table any SQL engine can walk.
+
+    (tree, node, feature, threshold, left, right, prediction): a sample goes left
+    when its feature value is at most the threshold; a leaf has feature -1.
+    """
+    import glob
+    data = [p for p in glob.glob(model_path.rstrip("/") + "/stages/*/data") if "RandomForest" in p]
+    if not data:
+        raise FileNotFoundError(f"no forest stage under {model_path}")
+    raw = spark.read.parquet(data[0])
+    n = raw["nodeData"]
+    leaf = n["leftChild"] < 0
+    return raw.select(
+        F.col("treeID").cast("int").alias("tree"), n["id"].cast("int").alias("node"),
+        F.when(leaf, F.lit(-1)).otherwise(n["split"]["featureIndex"]).cast("int").alias("feature"),
+        F.when(leaf, F.lit(None)).otherwise(F.get(n["split"]["leftCategoriesOrThreshold"], 0))
+        .cast("double").alias("threshold"),
+        n["leftChild"].cast("int").alias("left"), n["rightChild"].cast("int").alias("right"),
+        n["prediction"].alias("prediction"))

@@ -85,3 +85,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def row_count(spark: SparkSession, data_dir: str, name: str) -> int:
     """Row count of a raw table; Parquet answers it from file footers."""
     return spark.read.parquet(table_path(data_dir, name)).count()
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headed CSV file read with a declared schema (RFC 4180 quoting, nothing trimmed)."""
+    return (spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("mode", "FAILFAST").csv(path))
