@@ -60,7 +60,8 @@ def sample_pivot(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame
     return spark.createDataFrame([(p["pivot_id"], p["pivot_sentence"], p["pivot"], R, DIM)], schema)
 
 
-def _hashed_index(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame]:
+def hashed_index_rows(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame]:
+    """(pivot, index rows with hash_code): the valid rows stored once, the pivot chosen from them."""
     rows = checkpoint(sentence_index_rows(spark, data_dir))
     p = bi.choose_pivot(rows)
     return p, rows.withColumn("hash_code", bi.hash_code("vector", p["pivot"], R))
@@ -68,13 +69,13 @@ def _hashed_index(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame]:
 
 def hash_sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every index row with its bucket code."""
-    _, hashed = _hashed_index(spark, data_dir)
+    _, hashed = hashed_index_rows(spark, data_dir)
     return hashed.select("id", "sentence", "vector", "hash_code")
 
 
 def build_index(spark: SparkSession, data_dir: str, location: str) -> None:
     """Build the bucket index of the valid sentence vectors and store it at ``location``."""
-    p, hashed = _hashed_index(spark, data_dir)
+    p, hashed = hashed_index_rows(spark, data_dir)
     directory = checkpoint(bi.bucket_directory(hashed))
     meta = {"pivot_id": p["pivot_id"], "pivot_sentence": p["pivot_sentence"], "pivot": p["pivot"],
             "r": R, "dim": DIM}
@@ -104,14 +105,15 @@ def read_index_buckets(spark: SparkSession, data_dir: str, codes: list[int] | No
     return index_store.read_buckets(spark, location, codes).select("id", "sentence", "vector", "hash_code")
 
 
-def _query_vectors(spark: SparkSession, data_dir: str, lex: Lexicon) -> DataFrame:
+def query_vectors(spark: SparkSession, data_dir: str, lex: Lexicon) -> DataFrame:
+    """(query_id, vector) of every distinct request with a sentence, from its raw text."""
     return embed_sentences(requests(spark, data_dir), ["query_id"], "sentence", lex.vocab,
                            lex.stopwords, **lex.kwargs())
 
 
 def embed_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """(query_id, vector) of every distinct request, from its raw sentence."""
-    return _query_vectors(spark, data_dir, lexicon(spark, data_dir))
+    return query_vectors(spark, data_dir, lexicon(spark, data_dir))
 
 
 def valid_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +133,9 @@ def valid_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """(query_id, hash_code, start_code) of every distinct request."""
     lex = lexicon(spark, data_dir)
-    p, hashed = _hashed_index(spark, data_dir)
+    p, hashed = hashed_index_rows(spark, data_dir)
     directory = checkpoint(bi.bucket_directory(hashed))
-    q = _query_vectors(spark, data_dir, lex).select(
+    q = query_vectors(spark, data_dir, lex).select(
         "query_id", bi.hash_code("vector", p["pivot"], R).alias("hash_code"))
     return q.join(bi.nearest_bucket(q, directory), "hash_code").select("query_id", "hash_code",
                                                                         "start_code")
@@ -141,16 +143,16 @@ def nearest_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probe_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buckets visited by a top-10 walk from every bucket."""
-    _, hashed = _hashed_index(spark, data_dir)
+    _, hashed = hashed_index_rows(spark, data_dir)
     return bi.probe_sequence(checkpoint(bi.bucket_directory(hashed)), K)
 
 
 def search_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten similar sentences for every request by walking the bucket index."""
     lex = lexicon(spark, data_dir)
-    p, hashed = _hashed_index(spark, data_dir)
+    p, hashed = hashed_index_rows(spark, data_dir)
     directory = checkpoint(bi.bucket_directory(hashed))
-    res = bi.walk_search(_query_vectors(spark, data_dir, lex), "query_id", hashed, directory,
+    res = bi.walk_search(query_vectors(spark, data_dir, lex), "query_id", hashed, directory,
                          p["pivot"], R, K)
     return res.select("query_id", "rank", "id", "sentence", "distance")
 
@@ -209,7 +211,7 @@ def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
     location = run_dir(spark, "sentence_index")
     build_index(spark, data_dir, location)
     lex = lexicon(spark, data_dir)
-    return search_index(spark, location, _query_vectors(spark, data_dir, lex))
+    return search_index(spark, location, query_vectors(spark, data_dir, lex))
 
 
 def update_sentence_index(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.operators import lsh
 from vectorloom.operators.pairs import block_pairs, number_rows, rank_pairs
-from vectorloom.plans.index_jobs import _query_vectors, search_sentences
+from vectorloom.plans.index_jobs import query_vectors, search_sentences
 from vectorloom.plans.inputs import lexicon, sentence_index_rows
 from vectorloom.session import checkpoint, run_dir
 from vectorloom.sources.tables import read_table
@@ -164,7 +164,7 @@ def lsh_join_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_sentence_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest index rows of every request by exact distance."""
     lex = lexicon(spark, data_dir)
-    queries = checkpoint(_query_vectors(spark, data_dir, lex))
+    queries = checkpoint(query_vectors(spark, data_dir, lex))
     qv = checkpoint(number_rows(queries.select("vector").distinct(), "_lid"))
     index = _index(spark, data_dir)
     pairs = block_pairs(qv.select("_lid", F.col("vector").alias("_vec")),

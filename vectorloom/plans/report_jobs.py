@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.functions.vectors import is_zero_vector
 from vectorloom.operators import bucket_index as bi
-from vectorloom.plans.index_jobs import _hashed_index
+from vectorloom.plans.index_jobs import hashed_index_rows
 from vectorloom.session import checkpoint
 from vectorloom.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def index_bucket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     the codes between the smallest and largest bucket that hold no row. A large
     share or many empty codes suggest another bucket width.
     """
-    _, hashed = _hashed_index(spark, data_dir)
+    _, hashed = hashed_index_rows(spark, data_dir)
     directory = checkpoint(bi.bucket_directory(hashed))
     zeros = hashed.agg(F.count(F.when(is_zero_vector(F.col("vector")), 1)).alias("zero_rows"))
     stats = directory.agg(
