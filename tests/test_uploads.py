@@ -36,6 +36,7 @@ def test_stored_names(spark):
 
 
 def test_collisions_and_rerun(spark, scratch):
+    # Made-up file bytes for the test, not a real image.
     content = b"\x89PNG made-up bytes"
     rows = [(1, "a.png", content, TS), (2, "a.png", content, TS), (3, "b.png", None, TS),
             (4, "bad.exe", content, TS), (5, "taken.png", content, TS)]
@@ -55,6 +56,7 @@ def test_collisions_and_rerun(spark, scratch):
 
 
 def test_store_by_base_name(spark, scratch):
+    # Made-up file bytes for the test.
     c = b"made-up bytes"
     rows = [(1, "dir/a.png", c, TS), (2, "other\\a.png", c, TS + dt.timedelta(seconds=1)),
             (3, "x/", c, TS), (4, None, None, TS), (5, "old.png", c, TS)]

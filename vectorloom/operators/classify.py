@@ -102,11 +102,13 @@ def forest_nodes(spark, model_path: str) -> DataFrame:
     (tree, node, feature, threshold, left, right, prediction): a sample goes left
     when its feature value is at most the threshold; a leaf has feature -1.
     """
-    import glob
-    data = [p for p in glob.glob(model_path.rstrip("/") + "/stages/*/data") if "RandomForest" in p]
-    if not data:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(model_path.rstrip("/") + "/stages/*RandomForest*/data")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if not found:
         raise FileNotFoundError(f"no forest stage under {model_path}")
-    raw = spark.read.parquet(data[0])
+    raw = spark.read.parquet(found[0].getPath().toString())
     n = raw["nodeData"]
     leaf = n["leftChild"] < 0
     return raw.select(
