@@ -36,3 +36,14 @@ def test_hashed_join_is_a_subset_of_the_exact_join(spark, small):
 def test_recall_is_bounded(spark, small):
     rows = neighbor_jobs.search_recall_at_k(spark, small).collect()
     assert rows and all(0 <= r.n_hits <= r.n_exact and 0.0 <= r.recall <= 1.0 for r in rows)
+
+
+def test_index_merge_is_idempotent(spark, small):
+    from vectorloom.session import run_dir
+    location = run_dir(spark, "merge_test")
+    index_jobs.build_index(spark, small, location)
+    before = index_jobs.build_sentence_index(spark, small).agg(F.sum("n")).first()[0]
+    once = {tuple(r) for r in index_jobs.update_sentence_index(spark, small, location).collect()}
+    twice = {tuple(r) for r in index_jobs.update_sentence_index(spark, small, location).collect()}
+    assert once == twice
+    assert sum(n for _, n in once) > before

@@ -161,9 +161,9 @@ def search_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 class Searcher:
     """A stored index opened once, with its bucket walks, for many search batches."""
 
+    index: index_store.StoredIndex
     meta: dict
     directory: DataFrame
-    rows: DataFrame
     positions: DataFrame
     walks: DataFrame
     n_codes: int
@@ -175,14 +175,14 @@ def open_searcher(spark: SparkSession, location: str, k: int = K) -> Searcher:
     idx = index_store.open_index(spark, location)
     directory = checkpoint(idx.directory)
     positions, walks = bi.prepare_walks(directory, k)
-    return Searcher(idx.meta, directory, idx.rows, positions, walks, directory.count(), k)
+    return Searcher(idx, idx.meta, directory, positions, walks, directory.count(), k)
 
 
 def search_with(searcher: Searcher, queries: DataFrame) -> DataFrame:
     """Answer (query_id, vector) queries, reading only the buckets their walks visit.
 
     Visited codes are at most the directory's codes; up to 100k of them are
-    listed as a partition filter, more are semi-joined with the bucket rows.
+    read as explicit bucket folders, more are semi-joined with all bucket rows.
     """
     meta = searcher.meta
     queries = checkpoint(queries, "search_queries")
@@ -190,12 +190,10 @@ def search_with(searcher: Searcher, queries: DataFrame) -> DataFrame:
     walk = searcher.walks.select("start_code", F.col("hash_code").alias("_visit"))
     visited = (bi.nearest_bucket(codes, searcher.directory, searcher.positions).join(walk, "start_code")
                .select(F.col("_visit").alias("hash_code")).distinct())
-    rows = searcher.rows
     if searcher.n_codes <= 100_000:
-        wanted = [r[0] for r in visited.collect()]
-        rows = rows.where(F.col("hash_code").isin(wanted))
+        rows = searcher.index.bucket_rows([r[0] for r in visited.collect()])
     else:
-        rows = rows.join(visited, "hash_code", "left_semi")
+        rows = searcher.index.rows.join(visited, "hash_code", "left_semi")
     res = bi.walk_search(queries, "query_id", rows, searcher.directory, meta["pivot"], meta["r"],
                          searcher.k, meta["dim"], walks=(searcher.positions, searcher.walks))
     return res.select("query_id", "rank", "id", "sentence", "distance")
@@ -228,9 +226,16 @@ def update_sentence_index(spark: SparkSession, data_dir: str, location: str | No
     pivot, r = idx.meta["pivot"], idx.meta["r"]
     new = embedded_corpus(read_table(spark, data_dir, "corpus_lines"), lexicon(spark, data_dir)) \
         .select("id", "sentence", "vector").dropDuplicates(["id", "sentence", "vector"])
-    fresh = new.join(idx.rows.select("id", "sentence", "vector"), ["id", "sentence", "vector"], "left_anti")
-    fresh = checkpoint(fresh.select("id", "sentence", format_vector(F.col("vector"), "  ").alias("vector_text"),
-                                    "vector", bi.hash_code("vector", pivot, r).alias("hash_code")))
+    new = checkpoint(new.select("id", "sentence", format_vector(F.col("vector"), "  ").alias("vector_text"),
+                                "vector", bi.hash_code("vector", pivot, r).alias("hash_code")), "index_update")
+    # An equal stored row has the same bucket code, so only the new rows' buckets are read.
+    codes = new.select("hash_code").distinct()
+    if codes.count() <= 100_000:
+        stored = idx.bucket_rows([c[0] for c in codes.collect()])
+    else:
+        stored = idx.rows
+    fresh = checkpoint(new.join(stored.select("id", "sentence", "vector"), ["id", "sentence", "vector"],
+                                "left_anti"), "index_update_fresh")
     delta = checkpoint(bi.bucket_directory(fresh))
     index_store.append_to_index(spark, location, fresh, delta)
     return index_store.open_index(spark, location).directory
