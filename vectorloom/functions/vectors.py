@@ -120,8 +120,7 @@ def distance_literal(vec: str, other: Sequence[float]) -> Column:
 
 def format_vector(vec: Column, separator: str) -> Column:
     """'[' + components joined by ``separator`` + ']'; each reads back as the same double."""
-    return F.concat(F.lit("["), F.array_join(F.transform(vec, lambda x: x.cast("string")), separator),
-                    F.lit("]"))
+    return F.concat(F.lit("["), F.array_join(vec.cast("array<string>"), separator), F.lit("]"))
 
 
 def to_sparse(vec: Column) -> Column:
