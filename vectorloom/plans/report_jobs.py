@@ -38,6 +38,9 @@ def index_bucket_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def popular_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the ten most requested sentences after case and white-space folding.
 
+    Folding lower-cases the sentence, turns every run of ASCII white space into one
+    space and drops spaces at both ends; the day is the request time's date.
+
     (day, rank, sentence_key, n_requests, n_variants): n_requests counts distinct
     query ids, n_variants the distinct raw sentences folded into the key. Ties go
     to the smaller key. The per-day top ten is a window with a row limit, which
@@ -45,7 +48,7 @@ def popular_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reqs = read_table(spark, data_dir, "search_requests").where(F.col("sentence").isNotNull()) \
         .dropDuplicates(["query_id"])
-    key = F.trim(F.regexp_replace(F.lower("sentence"), r"(?U)\s+", " "))
+    key = F.trim(F.regexp_replace(F.lower("sentence"), r"[ \t\n\x0B\f\r]+", " "))
     per_key = (reqs.select(F.to_date("asked_at").alias("day"), key.alias("sentence_key"), "sentence")
                .groupBy("day", "sentence_key")
                .agg(F.count(F.lit(1)).alias("n_requests"), F.count_distinct("sentence").alias("n_variants")))
