@@ -7,6 +7,7 @@ fills its own sequences and no row is shuffled.
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -80,18 +81,19 @@ def pack(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", text_col:
     each), ``doc_tokens``, ``sequence_id`` and ``offset``. A null or empty text is the end id
     alone; repeated rows are packed each on its own; other columns are ignored.
     """
-    end = end_id.to_bytes(4, "little")
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(tokenizer_dir).ids
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId())
         rows: list[tuple] = []
         for batch in batches:
             for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "") + end
-                total, start = len(ids) // 4, 0
+                ids = encode(text.as_py() or "")
+                ids.append(end_id)
+                if sys.byteorder == "big":
+                    ids.byteswap()
+                total, start = len(ids), 0
                 for length in cut(total, capacity, smallest):
-                    piece = (doc, start, length, ids[4 * start:4 * (start + length)], total)
+                    piece = (doc, start, length, ids[start:start + length].tobytes(), total)
                     rows.extend(packer.add(piece, length))
                     start += length
                 if len(rows) > _BATCH_ROWS:

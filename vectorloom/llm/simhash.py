@@ -103,15 +103,11 @@ def near_links(distinct: DataFrame, radius: int = 3, bucket_rows: int = BUCKET_R
     def forest(groups: pd.Series) -> pd.Series:
         return pd.Series([_forest(g, radius) for g in groups])
 
-    masks = [(0, m) for m in covering_masks(radius)]
-    rows = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask"))
+    masks = covering_masks(radius)
+    rows = distinct.select("fingerprint", F.explode(F.array(*[F.lit(_signed(m)) for m in masks])).alias("mask"))
     links = None
     while True:
-        table = spark.createDataFrame([(_signed(a), _signed(b)) for a, b in masks], "mask long, next long")
-        next_masks = table.groupBy("mask").agg(F.collect_list("next").alias("masks"))  # fixed by the radius
-        rows = rows.join(F.broadcast(next_masks), "mask") \
-            .select("fingerprint", F.explode("masks").alias("mask")) \
-            .withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        rows = rows.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = checkpoint(rows.groupBy("mask", "bits").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
         large = sizes.where(F.col("n") > bucket_rows).select("mask", "bits")
         n_large = large.count()
@@ -123,10 +119,12 @@ def near_links(distinct: DataFrame, radius: int = 3, bucket_rows: int = BUCKET_R
         links = found if links is None else links.unionByName(found)
         if not n_large:
             return links
-        rows = checkpoint(rows.join(large, ["mask", "bits"], "left_semi").select("fingerprint", "mask"), "large-buckets")
-        parents = sorted({mask for _, mask in masks})
-        masks = [(mask, mask | m) for mask in parents
-                 for m in covering_masks(radius, [p for p in range(BITS) if not mask >> p & 1])]
+        deeper = {m: [m | sub for sub in covering_masks(radius, [p for p in range(BITS) if not m >> p & 1])] for m in masks}
+        table = spark.createDataFrame([(_signed(m), [_signed(x) for x in sub]) for m, sub in deeper.items()],
+                                      "mask long, masks array<long>")  # its size depends on the radius alone
+        rows = checkpoint(rows.join(large, ["mask", "bits"], "left_semi").join(F.broadcast(table), "mask")
+                          .select("fingerprint", F.explode("masks").alias("mask")), "large-buckets")
+        masks = sorted({m for sub in deeper.values() for m in sub})
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, remembering the ids of each word."""
+"""Token ids of whole texts, and token counts that are remembered for each word."""
 
 from __future__ import annotations
 
@@ -6,40 +6,35 @@ import base64
 import functools
 import os
 import re
+from array import array
 
-import numpy as np
 import tiktoken
 
 # How byte-level BPE cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# No token spans a space that is followed by a visible character, so words can be coded one by one.
+# No token spans a space that is followed by a visible character, so words can be counted one by one.
 WORD_START = re.compile(r" (?=\S)")
 _CACHED_WORDS = 1_000_000
 _CACHED_CHARS = 32
 
 
 class WordTokenizer:
-    """Codes ``text`` exactly as the whole-text encoder would, with a bounded memory of words."""
+    """Token ids of texts, and token counts of words with a bounded memory of words."""
 
     def __init__(self, folder: str):
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding(RANKS_FILE, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._ids = _Memory(self._bytes)
         self._counts = _Memory(lambda word: len(self.encoding.encode_ordinary(word)))
 
-    def _bytes(self, word: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
-
-    def ids(self, text: str) -> bytes:
-        """All token ids, four little-endian bytes each."""
-        first, *rest = WORD_START.split(text)
-        return self._bytes(first) + b"".join(map(self._ids.__getitem__, rest))
+    def ids(self, text: str) -> array:
+        """All token ids as unsigned 32-bit numbers."""
+        return array("I", self.encoding.encode_ordinary(text))
 
     def count(self, text: str) -> int:
         first, *rest = WORD_START.split(text)
-        return len(self.encoding.encode_ordinary(first)) + sum(map(self._counts.__getitem__, rest))
+        return len(self.encoding.encode_ordinary(first)) + sum(self.counts(rest))
 
     def counts(self, words: list[str]) -> list[int]:
         """Tokens of each word, which stands behind a space."""
