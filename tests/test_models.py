@@ -97,11 +97,12 @@ def test_forest_nodes_reproduce_tree_votes(spark, scratch):
         nodes[(r.tree, r.node)] = r
     trees = sorted({t for t, _ in nodes})
     assert len(trees) == cl.FOREST_TREES
-    for r in data.limit(20).collect():
-        votes = []
+    for r in cl.score(model, data).join(data.select("sample_id", *cl.FEATURES), "sample_id").limit(20).collect():
+        shares = []
         for t in trees:
             node = nodes[(t, 0)]
-            while node.feature != -1:
-                node = nodes[(t, node.left if r[cl.FEATURES[node.feature]] <= node.threshold else node.right)]
-            votes.append(node.prediction)
-        assert all(v in (0.0, 1.0, 2.0) for v in votes)
+            while node.feature is not None:
+                node = nodes[(t, node.left_node if r[node.feature] <= node.threshold else node.right_node)]
+            shares.append(node.shares)
+        mean = [sum(s) / len(trees) for s in zip(*shares)]
+        assert r.prediction == mean.index(max(mean))

@@ -65,15 +65,12 @@ def test_lsh_strategies_agree(spark, vectors, monkeypatch):
     buckets = {r._rid: {} for r in numbered.collect()}
     for r in lsh.model_buckets(model, numbered, ["_rid"]).collect():
         buckets[r._rid][r.table] = r.bucket
-    path = __import__("tempfile").mkdtemp() + "/m"
-    model.write().save(path)
-    planes = lsh.model_planes(spark, path)
     results = []
     for grouped in (True, False):
         monkeypatch.setattr(lsh, "grouped_is_cheaper", lambda b, n, d, g=grouped: g)
-        knn = lsh.candidate_knn(model, planes, numbered, 1.0, 3, exclude_same=True)
+        knn = lsh.candidate_knn(model, numbered, 3, exclude_same=True)
         ranked = rank_pairs(knn, 3, [F.col("_rid")]).select("_lid", "_rid", "rank").collect()
-        join = lsh.candidate_join(model, planes, numbered, 1.0, 2.5).select("_lid", "_rid").collect()
+        join = lsh.candidate_join(model, numbered, 2.5).select("_lid", "_rid").collect()
         results.append((sorted(map(tuple, ranked)), sorted(map(tuple, join))))
     assert results[0] == results[1]
     for a, b in results[1][1]:

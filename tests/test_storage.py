@@ -59,8 +59,8 @@ def test_stored_index_prunes_and_answers_like_memory(spark, scratch):
     assert sorted(map(tuple, idx.directory.collect())) == sorted(map(tuple, directory.collect()))
     codes = [r.hash_code for r in directory.collect()][:2]
     sub = index_store.read_buckets(spark, scratch + "/idx", codes + codes + [10 ** 6])
-    plan = sub._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "hash_code" in plan
+    read = {path.split("hash_code=")[1].split("/")[0] for path in sub.inputFiles()}
+    assert read == {str(code) for code in codes}
     assert sub.count() == hashed.where(F.col("hash_code").isin(codes)).count()
     q = spark.createDataFrame([(1, [0.2, 1.0]), (2, [0.0, 0.0])], "query_id int, vector array<double>")
     mem = bi.walk_search(q, "query_id", hashed, directory, p["pivot"], 0.5, 5, dim=2)

@@ -99,8 +99,10 @@ def logistic_coefficients(model: PipelineModel) -> list[tuple[float, str, float]
 def forest_nodes(spark, model_path: str) -> DataFrame:
     """Tree nodes of a saved forest pipeline as a plain table any SQL engine can walk.
 
-    (tree, node, feature, threshold, left, right, prediction): a sample goes left
-    when its feature value is at most the threshold; a leaf has feature -1.
+    (tree, node, feature, threshold, left_node, right_node, shares): a sample goes left
+    when its feature is at most the threshold. On a leaf these four are null. ``shares``
+    are the class shares at the node in label order; the mean over the leaves that a
+    sample reaches is its probability.
     """
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(model_path.rstrip("/") + "/stages/*RandomForest*/data")
@@ -110,11 +112,13 @@ def forest_nodes(spark, model_path: str) -> DataFrame:
         raise FileNotFoundError(f"no forest stage under {model_path}")
     raw = spark.read.parquet(found[0].getPath().toString())
     n = raw["nodeData"]
-    leaf = n["leftChild"] < 0
+    inner = n["leftChild"] >= 0
+    names = F.array(*[F.lit(name) for name in FEATURES])
+    total = F.aggregate(n["impurityStats"], F.lit(0.0), lambda a, x: a + x)
     return raw.select(
         F.col("treeID").cast("int").alias("tree"), n["id"].cast("int").alias("node"),
-        F.when(leaf, F.lit(-1)).otherwise(n["split"]["featureIndex"]).cast("int").alias("feature"),
-        F.when(leaf, F.lit(None)).otherwise(F.get(n["split"]["leftCategoriesOrThreshold"], 0))
-        .cast("double").alias("threshold"),
-        n["leftChild"].cast("int").alias("left"), n["rightChild"].cast("int").alias("right"),
-        n["prediction"].alias("prediction"))
+        F.when(inner, F.get(names, n["split"]["featureIndex"])).alias("feature"),
+        F.when(inner, F.get(n["split"]["leftCategoriesOrThreshold"], F.lit(0))).cast("double").alias("threshold"),
+        F.when(inner, n["leftChild"]).cast("int").alias("left_node"),
+        F.when(inner, n["rightChild"]).cast("int").alias("right_node"),
+        F.transform(n["impurityStats"], lambda x: x / total).alias("shares"))

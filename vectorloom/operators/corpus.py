@@ -56,7 +56,7 @@ def corpus_file_inventory(lines: DataFrame) -> DataFrame:
         F.sum("_n").alias("_n"), F.sum(F.char_length("line")).alias("_c"), F.max("_m").alias("_m"))
     per_path = per_line_no.groupBy("path").agg(
         F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_lines"),
-        F.sum("_c").alias("n_chars"), F.max("_m").alias("modified_at"))
+        F.sum("_c").alias("n_chars"), F.max("_m").cast("timestamp").alias("modified_at"))
     return per_path.select("path", folder("path").alias("folder"), doc_id("path").alias("id"),
                            "n_rows", "n_lines", "n_chars", "modified_at")
 
@@ -70,7 +70,7 @@ def corpus_folder_summary(lines: DataFrame) -> DataFrame:
         F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_s"), F.max("_m").alias("_m"))
     return (per_path.groupBy(folder("path").alias("folder"))
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("_n").alias("n_rows"),
-                 F.sum("_s").alias("n_sentences"), F.max("_m").alias("latest_modified_at")))
+                 F.sum("_s").alias("n_sentences"), F.max("_m").cast("timestamp").alias("latest_modified_at")))
 
 
 def duplicate_sentences_across_files(lines: DataFrame) -> DataFrame:

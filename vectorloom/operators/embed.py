@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vectorloom import DIM
 from vectorloom.functions.text import tokens
@@ -30,7 +31,8 @@ STOPWORD_ROW_BYTES = 64
 def _token_rows(df: DataFrame, keys: list[str], text_col: str,
                 vocab: DataFrame, stopwords: DataFrame,
                 vocab_rows: int | None, stop_rows: int | None) -> DataFrame:
-    toks = df.select(*keys, F.explode_outer(tokens(text_col)).alias("word"))
+    ready = isinstance(df.schema[text_col].dataType, ArrayType)
+    toks = df.select(*keys, F.explode_outer(F.col(text_col) if ready else tokens(text_col)).alias("word"))
     stop = stopwords.select("word", F.lit(True).alias("_is_stop"))
     toks = toks.join(maybe_broadcast(stop, stop_rows, STOPWORD_ROW_BYTES), "word", "left")
     voc = vocab.select("word", F.col("vector").alias("_wv"))
@@ -62,7 +64,8 @@ def embed_sentences(df: DataFrame, keys: list[str], text_col: str,
                     dim: int = DIM, with_counts: bool = False) -> DataFrame:
     """Add ``vector`` (and token counts) to the rows of ``df``, one row per distinct key.
 
-    ``keys`` must identify a row of ``df``; ``text_col`` is tokenised as it is.
+    ``keys`` must identify a row of ``df``; ``text_col`` is tokenised as it is,
+    or holds an array of ready-made tokens (as a word segmenter gives them for Chinese).
     ``vocab`` is (word, vector) with one row per word and ``stopwords`` is (word).
     ``vocab_rows`` / ``stop_rows`` are proven upper bounds on their row counts
     (for instance the raw file's line count) and decide whether to broadcast.

@@ -26,10 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
+from vectorloom.operators.frequent import join_frequent
+from vectorloom.session import checkpoint
+
 # Ship the kernels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_ROWS = 2048
+# Each side is copied once per block of the other, so blocks are large; below that size a
+# side is still cut into a few blocks, so that small inputs use several tasks.
+BLOCK_ROWS = 16_384
+SMALL_BLOCK_ROWS = 2048
+FEWEST_BLOCKS = 3
 # Upper bound on the distance matrix cells computed at once in a task.
 CHUNK_CELLS = 4_000_000
 PAIR_SCHEMA = T.StructType([
@@ -74,7 +81,7 @@ def _shared_bucket(ha: np.ndarray, hb: np.ndarray) -> np.ndarray:
 
 
 def _block_kernel(mode: str, k: int, threshold: float, exclude_same: bool,
-                  planes: np.ndarray | None, bucket_length: float):
+                  coded: bool):
     def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if len(left) == 0 or len(right) == 0:
             return pd.DataFrame({"_lid": [], "_rid": [], "distance": []})
@@ -82,12 +89,12 @@ def _block_kernel(mode: str, k: int, threshold: float, exclude_same: bool,
         b = _stack(right["_vec"])
         lid = left["_lid"].to_numpy()
         rid = right["_rid"].to_numpy()
-        if planes is not None:
-            ha = np.floor((a @ planes.T) / bucket_length).astype(np.int64)
-            hb = np.floor((b @ planes.T) / bucket_length).astype(np.int64)
+        if coded:
+            ha, hb = np.stack(left["_codes"]), np.stack(right["_codes"])
         bn = np.einsum("ij,ij->i", b, b)
         out_l, out_r, out_d = [], [], []
-        step = max(1, CHUNK_CELLS // max(1, len(b)))
+        # Comparing codes takes up to a byte for each table and cell.
+        step = max(1, CHUNK_CELLS // max(1, len(b)) // (max(1, ha.shape[1] // 8) if coded else 1))
         for s in range(0, len(a), step):
             aa = a[s:s + step]
             an = np.einsum("ij,ij->i", aa, aa)
@@ -95,7 +102,7 @@ def _block_kernel(mode: str, k: int, threshold: float, exclude_same: bool,
             slack = 1e-9 * (an[:, None] + bn[None, :] + 1.0)
             if exclude_same:
                 d2[lid[s:s + step][:, None] == rid[None, :]] = np.inf
-            if planes is not None:
+            if coded:
                 d2[~_shared_bucket(ha[s:s + step], hb)] = np.inf
             if mode == "knn":
                 kk = min(k, d2.shape[1])
@@ -123,19 +130,43 @@ def _block_kernel(mode: str, k: int, threshold: float, exclude_same: bool,
 
 
 def _blocks(n: int, block_rows: int) -> int:
-    return max(1, math.ceil(n / block_rows))
+    return max(1, math.ceil(n / block_rows), min(FEWEST_BLOCKS, math.ceil(n / SMALL_BLOCK_ROWS)))
+
+
+def nearest_rows(left: DataFrame, right: DataFrame, k: int, order: list[str], exclude_same: bool = False) -> DataFrame:
+    """(_lid, rank, distance, order columns): the ``k`` nearest right rows of every left row.
+
+    ``left`` has (_lid, vector), ``right`` (_rid, vector, order columns); both should be
+    materialised, and ``exclude_same`` expects one table under both names. Ties in distance go
+    by ``order``. Equal vectors are compared once, and of the rows that share one only the
+    first k + 1 can be answers, so many equal vectors make no more pairs than different ones.
+    """
+    held = checkpoint(number_rows(right.select("vector").distinct(), "_v"), "held_vectors")
+    asked = held if exclude_same else checkpoint(number_rows(left.select("vector").distinct(), "_v"), "asked_vectors")
+    first = Window.partitionBy("vector").orderBy(*order, "_rid")
+    candidates = right.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= k + 1) \
+        .join(held.withColumnRenamed("_v", "_hv"), "vector").drop("vector", "_n")
+    near = block_pairs(asked.select(F.col("_v").alias("_lid"), F.col("vector").alias("_vec")),
+                       held.select(F.col("_v").alias("_rid"), F.col("vector").alias("_vec")), mode="knn", k=k + 1)
+    found = near.select(F.col("_lid").alias("_v"), F.col("_rid").alias("_hv"), "distance").join(candidates, "_hv")
+    best = Window.partitionBy("_v").orderBy("distance", *order, "_rid")
+    found = found.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).drop("_hv")
+    rows = join_frequent(left.join(asked, "vector").select("_lid", "_v"), found, "_v")
+    if exclude_same:
+        rows = rows.where("_lid <> _rid")
+    last = Window.partitionBy("_lid").orderBy("_n")
+    return rows.withColumn("rank", F.row_number().over(last).cast("int")).where(F.col("rank") <= k) \
+        .select("_lid", "rank", "distance", *order)
 
 
 def block_pairs(left: DataFrame, right: DataFrame, *, mode: str, k: int = 0,
                 threshold: float = 0.0, exclude_same: bool = False,
-                group_cols: list[str] | None = None, block_rows: int = BLOCK_ROWS,
-                planes=None, bucket_length: float = 1.0) -> DataFrame:
+                group_cols: list[str] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(_lid, _rid, distance) candidate pairs from numbered sides.
 
     ``left`` has (_lid, _vec[, group_cols]) and ``right`` (_rid, _vec[, group_cols]);
-    both should be materialised. With ``planes`` (one projection vector per hash
-    table) only pairs whose ``floor(dot(v, plane) / bucket_length)`` agree in some
-    table count. ``mode`` is ``knn`` (each left row's ``k`` nearest
+    both should be materialised. If both have ``_codes`` (one bucket code per hash
+    table) only pairs whose codes agree in some table count. ``mode`` is ``knn`` (each left row's ``k`` nearest
     per block, ties at the boundary included) or ``join`` (pairs with distance
     below ``threshold``). ``exclude_same`` drops pairs with ``_lid == _rid``.
     With ``group_cols`` only rows of equal groups meet, and each group is split
@@ -158,15 +189,15 @@ def block_pairs(left: DataFrame, right: DataFrame, *, mode: str, k: int = 0,
     else:
         lb = F.lit(_blocks(left.count(), block_rows))
         rb = F.lit(_blocks(right.count(), block_rows))
-    lx = left.select(*groups, "_lid", "_vec",
+    codes = ["_codes"] if "_codes" in left.columns and "_codes" in right.columns else []
+    lx = left.select(*groups, "_lid", "_vec", *codes,
                      F.pmod(F.xxhash64("_lid"), lb).cast("int").alias("_lb"),
                      F.explode(F.sequence(F.lit(0), rb - 1)).alias("_rb"))
-    rx = right.select(*groups, "_rid", "_vec",
+    rx = right.select(*groups, "_rid", "_vec", *codes,
                       F.pmod(F.xxhash64("_rid"), rb).cast("int").alias("_rb"),
                       F.explode(F.sequence(F.lit(0), lb - 1)).alias("_lb"))
     keys = [*groups, "_lb", "_rb"]
-    proj = None if planes is None else np.asarray(planes, dtype=np.float64)
-    kernel = _block_kernel(mode, k, threshold, exclude_same, proj, float(bucket_length))
+    kernel = _block_kernel(mode, k, threshold, exclude_same, bool(codes))
     return (lx.groupBy(*keys).cogroup(rx.groupBy(*keys))
             .applyInPandas(lambda l, r: kernel(l, r), PAIR_SCHEMA))
 

@@ -72,20 +72,27 @@ def with_stored_names(uploads: DataFrame) -> DataFrame:
     out = uploads.withColumn("safe_name", safe_name(F.col("file_name")))
     stem = F.substring_index("safe_name", ".", 1)
     ext = F.substring_index("safe_name", ".", -1)
-    stored = F.concat(stem, F.lit("_"), F.date_format("received_at", "yyyyMMdd'T'HHmm"), F.lit("_"),
+    # Cut from the text form, which no session time zone can shift: 2024-05-01 09:30:00 gives 20240501T0930.
+    minute = F.substr(F.translate(F.replace(F.col("received_at").cast("string"), F.lit(" "), F.lit("T")), "-:", ""),
+                      F.lit(1), F.lit(13))
+    stored = F.concat(stem, F.lit("_"), minute, F.lit("_"),
                       four_digits(F.col("upload_id")).cast("string"), F.lit("."), ext)
     return (out.withColumn("stem", stem).withColumn("extension", ext)
             .withColumn("stored_name", F.when(F.col("safe_name") != "", stored)))
 
 
 def _first_per_target(candidates: DataFrame) -> DataFrame:
-    """(target, _winner): the earliest upload (received_at, upload_id) per target path.
+    """(upload_id, _stored): the earliest upload (received_at, upload_id) of each target path.
+
+    Uploads are joined back on their own id, so the bytes of uploads that share a popular
+    name don't meet in one task.
 
     A min aggregate (partial per partition, then final), so a popular name does
     not gather its uploads in one task.
     """
     return candidates.groupBy("target").agg(
-        F.min(F.struct("received_at", "upload_id"))["upload_id"].alias("_winner"))
+        F.min(F.struct("received_at", "upload_id"))["upload_id"].alias("upload_id")) \
+        .select("upload_id", F.lit(True).alias("_stored"))
 
 
 def place_uploads(uploads: DataFrame, taken_paths: DataFrame) -> DataFrame:
@@ -101,8 +108,8 @@ def place_uploads(uploads: DataFrame, taken_paths: DataFrame) -> DataFrame:
     free = named.where(F.col("target").isNotNull()).join(
         taken_paths.select(F.col("path").alias("target")), "target", "left_anti")
     winners = _first_per_target(free)
-    out = named.join(winners, "target", "left")
-    stored = F.col("_winner") == F.col("upload_id")
+    out = named.join(winners, "upload_id", "left")
+    stored = F.col("_stored")
     status = (F.when(F.col("status") != "ok", F.col("status"))
               .when(F.coalesce(stored, F.lit(False)), "stored").otherwise("collision"))
     return out.select("upload_id", status.alias("status"),
@@ -129,8 +136,8 @@ def copy_by_base_name(uploads: DataFrame, taken_paths: DataFrame) -> DataFrame:
         "target", F.when(F.col("_pre").isNull(), F.concat(F.lit(STORE_ROOT), F.col("basename"))))
     free = df.where(F.col("target").isNotNull()).join(
         taken_paths.select(F.col("path").alias("target")), "target", "left_anti")
-    out = df.join(_first_per_target(free), "target", "left")
-    stored = F.coalesce(F.col("_winner") == F.col("upload_id"), F.lit(False))
+    out = df.join(_first_per_target(free), "upload_id", "left")
+    stored = F.coalesce(F.col("_stored"), F.lit(False))
     status = F.when(F.col("_pre").isNotNull(), F.col("_pre")).when(stored, "stored").otherwise("exists")
     return out.select("upload_id", "basename", status.alias("status"),
                       F.when(stored, F.col("target")).alias("stored_path"),

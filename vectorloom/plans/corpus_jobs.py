@@ -10,9 +10,10 @@ from vectorloom.operators import corpus as ops
 from vectorloom.operators.embed import embed_sentences
 from vectorloom.operators import vocabulary as vocab_ops
 from vectorloom.plans.inputs import Lexicon, lexicon
-from vectorloom.session import run_dir
+from vectorloom.session import checkpoint, run_dir
 from vectorloom.sources.csv_vectors import read_sentence_vector_csv, write_sentence_vectors
 from vectorloom.sources import stopwords, word_vectors
+from vectorloom.sources.quarantine import quarantine
 from vectorloom.sources.tables import read_table
 from vectorloom.sources.text_files import publish_text, read_current_text
 
@@ -120,11 +121,10 @@ def stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the corpus lines as a text dataset twice and read the current one back."""
+    """Publish the corpus lines as a text dataset and read the current one back."""
     location = run_dir(spark, "text_roundtrip")
     lines = _lines(spark, data_dir).select(F.col("line").alias("value"))
     publish_text(lines, location)
-    publish_text(lines, location)
     return read_current_text(spark, location)
 
 
@@ -138,9 +138,13 @@ def load_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_vectors.load_vocabulary(read_table(spark, data_dir, "word_vector_lines"))
 
 
-def word_vector_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A status for every line of the word-vector file."""
-    return word_vectors.word_vector_file_check(read_table(spark, data_dir, "word_vector_lines"))
+def word_vector_file_check(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """A status for every line of the word-vector file; lines that are not ok are also stored apart."""
+    lines = read_table(spark, data_dir, "word_vector_lines")
+    checked = checkpoint(word_vectors.word_vector_file_check(lines), "word_vector_lines_checked")
+    bad = lines.join(checked.where("status <> 'ok'").select("line_no", F.col("status").alias("reason")), "line_no")
+    quarantine(bad, "word_vector_lines", rejected)
+    return checked
 
 
 def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from vectorloom.plans.corpus_jobs import embedded_corpus
 from vectorloom.plans.inputs import Lexicon, lexicon, requests, sentence_index_rows
 from vectorloom.session import checkpoint, run_dir
 from vectorloom.sources import index_store, versioned
+from vectorloom.sources.quarantine import quarantine
 from vectorloom.sources.sentence_vectors import dedupe_sentence_vectors as dedupe_rows
 from vectorloom.sources.sentence_vectors import load_sentence_vectors as parse_rows
 from vectorloom.sources.tables import read_table
@@ -28,9 +30,19 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sentence_vector_rows")
 
 
-def load_sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sentence-vector row with its parsed vector and a validity flag."""
-    return parse_rows(_rows(spark, data_dir))
+def _store_invalid(parsed: DataFrame, job: str, location: str | None) -> None:
+    """Rows without a usable vector, as they came, with the reason."""
+    bad = parsed.where("not is_valid").select(
+        "id", "sentence", F.col("vector_text").alias("vector"),
+        F.when(F.col("vector_text").isNull(), "no_vector").otherwise("invalid_vector").alias("reason"))
+    quarantine(bad, job, location)
+
+
+def load_sentence_vectors(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """Every sentence-vector row with its parsed vector and a validity flag; invalid rows are also stored apart."""
+    parsed = parse_rows(_rows(spark, data_dir))
+    _store_invalid(parsed, "sentence_vectors", rejected)
+    return parsed
 
 
 def format_vectors_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +61,9 @@ def sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_sentence_vectors(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """One row per (id, sentence) with repeat and conflict counts, published as the repaired table."""
     location = location or run_dir(spark, "sentence_vectors_repaired")
-    path = versioned.publish_parquet(dedupe_rows(_rows(spark, data_dir)), location)
-    return spark.read.parquet(path)
+    report = checkpoint(dedupe_rows(_rows(spark, data_dir)), "sentence_vector_repeats")
+    versioned.publish_parquet(report.select("id", "sentence", F.col("vector_text").alias("vector")), location)
+    return report
 
 
 def sample_pivot(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -74,7 +87,11 @@ def hash_sentence_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_index(spark: SparkSession, data_dir: str, location: str) -> None:
-    """Build the bucket index of the valid sentence vectors and store it at ``location``."""
+    """Build the bucket index of the valid sentence vectors and store it at ``location``.
+
+    Rows without a valid vector are stored beside it, in the folder ``rejected-rows``.
+    """
+    _store_invalid(parse_rows(_rows(spark, data_dir)), "sentence_index", f"{location}/rejected-rows/{uuid.uuid4().hex}")
     p, hashed = hashed_index_rows(spark, data_dir)
     directory = checkpoint(bi.bucket_directory(hashed))
     meta = {"pivot_id": p["pivot_id"], "pivot_sentence": p["pivot_sentence"], "pivot": p["pivot"],
@@ -135,8 +152,9 @@ def nearest_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicon(spark, data_dir)
     p, hashed = hashed_index_rows(spark, data_dir)
     directory = checkpoint(bi.bucket_directory(hashed))
-    q = query_vectors(spark, data_dir, lex).select(
-        "query_id", bi.hash_code("vector", p["pivot"], R).alias("hash_code"))
+    # Stored, since both sides of the join below must see the same code of a request.
+    q = checkpoint(query_vectors(spark, data_dir, lex).select(
+        "query_id", bi.hash_code("vector", p["pivot"], R).alias("hash_code")), "request_codes")
     return q.join(bi.nearest_bucket(q, directory), "hash_code").select("query_id", "hash_code",
                                                                         "start_code")
 
@@ -152,8 +170,8 @@ def search_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicon(spark, data_dir)
     p, hashed = hashed_index_rows(spark, data_dir)
     directory = checkpoint(bi.bucket_directory(hashed))
-    res = bi.walk_search(query_vectors(spark, data_dir, lex), "query_id", hashed, directory,
-                         p["pivot"], R, K)
+    queries = checkpoint(query_vectors(spark, data_dir, lex), "search_queries")
+    res = bi.walk_search(queries, "query_id", hashed, directory, p["pivot"], R, K)
     return res.select("query_id", "rank", "id", "sentence", "distance")
 
 

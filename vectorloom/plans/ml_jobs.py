@@ -10,6 +10,7 @@ from vectorloom.operators import classify as cl
 from vectorloom.operators import clustering as km
 from vectorloom.plans.inputs import sentence_index_rows
 from vectorloom.session import checkpoint, run_dir
+from vectorloom.sources.quarantine import quarantine
 from vectorloom.sources.tables import read_table
 from vectorloom.sources.word_vectors import load_feature_vectors as parse_features
 
@@ -83,20 +84,26 @@ def export_kmeans_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return km.centres_as_rows(spark, km.model_centres(model))
 
 
-def load_flower_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flower samples with normalised species and a validity reason."""
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.load_flower_samples(read_table(spark, data_dir, "flower_samples"))
 
 
+def load_flower_samples(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """Flower samples with normalised species and a validity reason; invalid ones are also stored apart."""
+    samples = checkpoint(_samples(spark, data_dir), "flower_samples")
+    quarantine(samples.where("not is_valid"), "flower_samples", rejected)
+    return samples
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    valid = checkpoint(load_flower_samples(spark, data_dir).where("is_valid"))
+    valid = checkpoint(_samples(spark, data_dir).where("is_valid"))
     labels = cl.index_labels(valid)
     return cl.labelled(valid, labels), labels
 
 
 def index_species_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric class label per species, most frequent first."""
-    valid = load_flower_samples(spark, data_dir).where("is_valid")
+    valid = _samples(spark, data_dir).where("is_valid")
     return cl.index_labels(valid)
 
 
@@ -125,6 +132,16 @@ def species_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFra
     return cl.confusion(cl.score(model, rows.where(test)))
 
 
+def export_species_forest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The species forest as one row per tree node, stored as a plain table that any SQL engine can walk."""
+    rows, _ = _labelled(spark, data_dir)
+    path = run_dir(spark, "species_forest_model")
+    cl.fit_classifier(rows, "forest").write().save(path)
+    location = location or run_dir(spark, "species_forest_nodes")
+    cl.forest_nodes(spark, path).write.parquet(location)
+    return spark.read.parquet(location)
+
+
 def export_species_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The species logistic regression as (label, term, value) rows, scorable in plain SQL."""
     rows, _ = _labelled(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom.operators import lsh
-from vectorloom.operators.pairs import block_pairs, number_rows, rank_pairs
+from vectorloom.operators.pairs import block_pairs, nearest_rows, number_rows, rank_pairs
 from vectorloom.plans.index_jobs import query_vectors, search_sentences
 from vectorloom.plans.inputs import lexicon, sentence_index_rows
 from vectorloom.session import checkpoint, run_dir
@@ -93,23 +93,23 @@ def word_neighbors_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_neighbors_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearest other words among those sharing a bucket of the word hashing model."""
     vocab = _vocab(spark, data_dir)
-    model, location = _fit_and_save(spark, vocab, WORD_BUCKET, WORD_TABLES, "word_lsh")
-    planes = lsh.model_planes(spark, location + "/model")
-    pairs = lsh.candidate_knn(model, planes, vocab, WORD_BUCKET, WORD_K, exclude_same=True)
+    model, _ = _fit_and_save(spark, vocab, WORD_BUCKET, WORD_TABLES, "word_lsh")
+    pairs = lsh.candidate_knn(model, vocab, WORD_K, exclude_same=True)
     return _word_ranked(vocab, pairs)
 
 
+_SENTENCE_ORDER = ["id", "sentence", "vector_text"]
+
+
 def _sentence_order() -> list:
-    return [F.col("id"), F.col("sentence"), F.col("vector_text")]
+    return [F.col(c) for c in _SENTENCE_ORDER]
 
 
 def exact_sentence_self_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearest other index rows of every index row."""
     index = _index(spark, data_dir)
-    v = index.select("_rid", F.col("vector").alias("_vec"))
-    pairs = block_pairs(v.withColumnRenamed("_rid", "_lid"), v, mode="knn", k=SENTENCE_K, exclude_same=True)
-    right = index.select("_rid", "id", "sentence", "vector_text")
-    ranked = rank_pairs(pairs.join(right, "_rid"), SENTENCE_K, _sentence_order())
+    ranked = nearest_rows(index.select(F.col("_rid").alias("_lid"), "vector"), index, SENTENCE_K, _SENTENCE_ORDER,
+                          exclude_same=True)
     left = index.select(F.col("_rid").alias("_lid"), F.col("id").alias("query_id"),
                         F.col("sentence").alias("query_sentence"),
                         F.col("vector_text").alias("query_vector_text"))
@@ -120,9 +120,8 @@ def exact_sentence_self_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_lsh_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearest index rows among those sharing a bucket (the row itself included)."""
     index = _index(spark, data_dir)
-    model, location = _fit_and_save(spark, index, SENTENCE_BUCKET, SENTENCE_TABLES, "sentence_lsh")
-    planes = lsh.model_planes(spark, location + "/model")
-    pairs = lsh.candidate_knn(model, planes, index, SENTENCE_BUCKET, SENTENCE_K, exclude_same=False)
+    model, _ = _fit_and_save(spark, index, SENTENCE_BUCKET, SENTENCE_TABLES, "sentence_lsh")
+    pairs = lsh.candidate_knn(model, index, SENTENCE_K, exclude_same=False)
     right = index.select("_rid", "id", "sentence", "vector_text")
     ranked = rank_pairs(pairs.join(right, "_rid"), SENTENCE_K, _sentence_order())
     left = index.select(F.col("_rid").alias("_lid"), F.col("id").alias("query_id"),
@@ -137,26 +136,33 @@ def _pair_rows(index: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(a, "_lid").join(b, "_rid").select("id_a", "sentence_a", "id_b", "sentence_b", "distance")
 
 
+def _exact_pairs(index: DataFrame) -> DataFrame:
+    v = index.select("_rid", F.col("vector").alias("_vec"))
+    return block_pairs(v.withColumnRenamed("_rid", "_lid"), v, mode="join", threshold=JOIN_THRESHOLD)
+
+
+def _hashed_pairs(spark: SparkSession, index: DataFrame) -> DataFrame:
+    model, _ = _fit_and_save(spark, index, JOIN_BUCKET, JOIN_TABLES, "sentence_join_lsh")
+    return lsh.candidate_join(model, index, JOIN_THRESHOLD)
+
+
 def exact_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered pair of index rows closer than 1.5, self pairs included."""
     index = _index(spark, data_dir)
-    v = index.select("_rid", F.col("vector").alias("_vec"))
-    pairs = block_pairs(v.withColumnRenamed("_rid", "_lid"), v, mode="join", threshold=JOIN_THRESHOLD)
-    return _pair_rows(index, pairs)
+    return _pair_rows(index, _exact_pairs(index))
 
 
 def lsh_sentence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered pairs closer than 1.5 that share a bucket in one of 3 tables of length 50."""
     index = _index(spark, data_dir)
-    model, location = _fit_and_save(spark, index, JOIN_BUCKET, JOIN_TABLES, "sentence_join_lsh")
-    planes = lsh.model_planes(spark, location + "/model")
-    return _pair_rows(index, lsh.candidate_join(model, planes, index, JOIN_BUCKET, JOIN_THRESHOLD))
+    return _pair_rows(index, _hashed_pairs(spark, index))
 
 
 def lsh_join_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the exact close pairs that the hashed join finds."""
-    n_exact = exact_similarity_join(spark, data_dir).count()
-    n_found = lsh_sentence_pairs(spark, data_dir).count()
+    index = _index(spark, data_dir)
+    n_exact = _exact_pairs(index).count()
+    n_found = _hashed_pairs(spark, index).count()
     recall = n_found / n_exact if n_exact else None
     return spark.createDataFrame([(n_exact, n_found, recall)], "n_exact bigint, n_found bigint, recall double")
 
@@ -165,14 +171,9 @@ def exact_sentence_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest index rows of every request by exact distance."""
     lex = lexicon(spark, data_dir)
     queries = checkpoint(query_vectors(spark, data_dir, lex))
-    qv = checkpoint(number_rows(queries.select("vector").distinct(), "_lid"))
-    index = _index(spark, data_dir)
-    pairs = block_pairs(qv.select("_lid", F.col("vector").alias("_vec")),
-                        index.select("_rid", F.col("vector").alias("_vec")), mode="knn", k=QUERY_K)
-    right = index.select("_rid", "id", "sentence", "vector_text")
-    ranked = rank_pairs(pairs.join(right, "_rid"), QUERY_K, _sentence_order())
-    keys = queries.join(qv, "vector").select("query_id", "_lid")
-    return keys.join(ranked, "_lid").select("query_id", "rank", "id", "sentence", "distance")
+    ranked = nearest_rows(queries.withColumnRenamed("query_id", "_lid"), _index(spark, data_dir), QUERY_K,
+                          _SENTENCE_ORDER)
+    return ranked.select(F.col("_lid").alias("query_id"), "rank", "id", "sentence", "distance")
 
 
 def search_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:

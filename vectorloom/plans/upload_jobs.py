@@ -32,7 +32,6 @@ def ingest_uploads(spark: SparkSession, data_dir: str, store: str | None = None)
     listing = read_table(spark, data_dir, "store_listing")
     uploads = _uploads(spark, data_dir)
     ingest(uploads, listing, store, up.place_uploads)
-    ingest(uploads, listing, store, up.place_uploads)
     return read_store(spark, store).select("upload_id", "status", "stored_path", "length")
 
 

@@ -14,7 +14,7 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("path", T.StringType()),
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
-        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
     ]),
     "word_vector_lines": T.StructType([
         T.StructField("line_no", T.LongType()),
@@ -32,7 +32,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "search_requests": T.StructType([
         T.StructField("query_id", T.LongType()),
         T.StructField("sentence", T.StringType()),
-        T.StructField("asked_at", T.TimestampType()),
+        T.StructField("asked_at", T.TimestampNTZType()),
     ]),
     "flower_samples": T.StructType([
         T.StructField("sample_id", T.LongType()),
@@ -46,12 +46,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("upload_id", T.LongType()),
         T.StructField("file_name", T.StringType()),
         T.StructField("content", T.BinaryType()),
-        T.StructField("received_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampNTZType()),
     ]),
     "store_listing": T.StructType([
         T.StructField("path", T.StringType()),
         T.StructField("length", T.LongType()),
-        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
     ]),
 }
 
