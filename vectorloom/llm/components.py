@@ -1,27 +1,13 @@
-"""Connected groups of a graph given as links, and joins that survive very frequent keys."""
+"""Connected groups of a graph given as links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vectorloom.operators.frequent import join_frequent
 from vectorloom.session import checkpoint
 
-SALTS = 8
-
-
-def join_frequent(many: DataFrame, few: DataFrame, key: str, how: str = "inner", salts: int = SALTS) -> DataFrame:
-    """Join on ``key`` where ``few`` has one narrow row a key and ``many`` may repeat a key without limit.
-
-    Each row of ``few`` is copied ``salts`` times, so that a frequent key of ``many`` is
-    shared out among as many tasks.
-    """
-    rest = [c for c in many.columns if c != key]
-    salted = many.withColumn("salt", F.pmod(F.xxhash64(*(rest or [key])), F.lit(salts)))
-    copies = few.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    return salted.join(copies, [key, "salt"], how).drop("salt")
-
-
 def connected(links: DataFrame) -> DataFrame:
     """For links (a, b) of longs: each node with the smallest node it can reach, as (node, root).
 

@@ -125,13 +125,13 @@ def _surest(pool: DataFrame, models: dict[str, View], n: int, least: float) -> d
         return pd.DataFrame({name: models[name].log_odds(np.stack(features))
                              for name, features in zip(VIEWS, (content, page))})
 
-    scored = checkpoint(pool.select("*", odds(*VIEWS).alias("odds")), "quality-scored")
+    scored = checkpoint(pool.select("row", odds(*VIEWS).alias("odds")), "quality-scored")
     picked = {}
     for name in VIEWS:
-        own = scored.withColumn("sure", F.col(f"odds.{name}"))
-        good = own.where(F.col("sure") >= least).orderBy(F.desc("sure"), "id").limit(n).withColumn("label", F.lit(1.0))
-        bad = own.where(F.col("sure") <= -least).orderBy("sure", "id").limit(n).withColumn("label", F.lit(0.0))
-        picked[name] = good.unionByName(bad)
+        own = scored.select("row", F.col(f"odds.{name}").alias("sure"))
+        good = own.where(F.col("sure") >= least).orderBy(F.desc("sure"), "row").limit(n).select("row", F.lit(1.0).alias("label"))
+        bad = own.where(F.col("sure") <= -least).orderBy("sure", "row").limit(n).select("row", F.lit(0.0).alias("label"))
+        picked[name] = pool.join(F.broadcast(good.unionByName(bad)), "row")  # at most 2n rows
     return picked
 
 
@@ -154,8 +154,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")) \
         .agg(F.min(label_col).cast("double").alias("label"), F.max(label_col).alias("most")).where("label = most").drop("most")
-    rows = checkpoint(_features(docs, id_col, text_col, source_col, lang_col).join(known, "id", "left"), "quality-features")
-    sample = _Labelled.collect(rows.where("label is not null").orderBy(F.xxhash64("id"), "id").limit(max_labelled))
+    rows = checkpoint(_features(docs, id_col, text_col, source_col, lang_col).join(known, "id", "left")
+                      .withColumn("row", F.monotonically_increasing_id()), "quality-features")
+    labelled = rows.where("label is not null")
+    share = max_labelled / max(labelled.count(), 1)
+    if share < 1:  # thin out first, so that no task has to sort more than the sample
+        labelled = labelled.where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = _Labelled.collect(labelled.orderBy(F.xxhash64("row")).limit(max_labelled))
     held = np.arange(len(sample.label)) % 5 == 0
     held_out, learned = sample.where(held), sample.where(~held)
     if any(len(np.unique(part.label)) < 2 for part in (held_out, learned)):

@@ -13,7 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectorloom.llm.components import connected, join_frequent
+from vectorloom.llm.components import connected
+from vectorloom.operators.frequent import join_frequent
 from vectorloom.session import checkpoint, maybe_broadcast
 
 SEED = 42
