@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
-from vectorloom.operators.frequent import join_frequent
 from vectorloom.session import checkpoint
 
 # Ship the kernels with the tasks, so executors need no copy of this package.
@@ -151,7 +150,7 @@ def nearest_rows(left: DataFrame, right: DataFrame, k: int, order: list[str], ex
     found = near.select(F.col("_lid").alias("_v"), F.col("_rid").alias("_hv"), "distance").join(candidates, "_hv")
     best = Window.partitionBy("_v").orderBy("distance", *order, "_rid")
     found = found.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).drop("_hv")
-    rows = join_frequent(left.join(asked, "vector").select("_lid", "_v"), found, "_v")
+    rows = left.join(asked, "vector").select("_lid", "_v").join(found, "_v")
     if exclude_same:
         rows = rows.where("_lid <> _rid")
     last = Window.partitionBy("_lid").orderBy("_n")
