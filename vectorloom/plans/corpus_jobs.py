@@ -9,6 +9,7 @@ from vectorloom.functions.text import doc_id
 from vectorloom.operators import corpus as ops
 from vectorloom.operators.embed import embed_sentences
 from vectorloom.operators import vocabulary as vocab_ops
+from vectorloom.operators.segment import with_words
 from vectorloom.plans.inputs import Lexicon, lexicon
 from vectorloom.session import checkpoint, run_dir
 from vectorloom.sources.csv_vectors import read_sentence_vector_csv, write_sentence_vectors
@@ -79,6 +80,16 @@ def embed_corpus(spark: SparkSession, data_dir: str, csv_dir: str | None = None)
     return table
 
 
+def embed_segmented_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed the corpus with runs of Chinese characters cut into vocabulary words and stopwords first."""
+    lex = lexicon(spark, data_dir).materialized()
+    dictionary = lex.vocab.select("word").unionByName(lex.stopwords.select("word"))
+    cut = with_words(ops.distinct_sentences(_lines(spark, data_dir)), "sentence", dictionary,
+                     lex.vocab_rows + lex.stop_rows)
+    vectors = embed_sentences(cut.select("row", "words"), ["row"], "words", lex.vocab, lex.stopwords, **lex.kwargs())
+    return cut.join(vectors, "row").select("path", doc_id("path").alias("id"), "sentence", "words", "vector")
+
+
 def write_sentence_vectors_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed the corpus, append it to a sentence-vector CSV and read the CSV back."""
     out = run_dir(spark, "sentence_vectors_csv")

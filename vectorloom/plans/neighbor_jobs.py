@@ -6,6 +6,8 @@ from pyspark.ml.feature import BucketedRandomProjectionLSHModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorloom import DIM
+from vectorloom.functions.vectors import is_zero_vector
 from vectorloom.operators import lsh
 from vectorloom.operators.pairs import block_pairs, nearest_rows, number_rows, rank_pairs
 from vectorloom.plans.index_jobs import query_vectors, search_sentences
@@ -22,6 +24,7 @@ SENTENCE_TABLES, SENTENCE_BUCKET = 100, 1000.0
 JOIN_TABLES, JOIN_BUCKET, JOIN_THRESHOLD = 3, 50.0, 1.5
 WORD_K = 5
 SENTENCE_K = 5
+DOCUMENT_K = 5
 QUERY_K = 10
 
 
@@ -117,6 +120,21 @@ def exact_sentence_self_knn(spark: SparkSession, data_dir: str) -> DataFrame:
                                             "id", "sentence", "distance")
 
 
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five nearest other documents of every document, by the means of their sentence vectors."""
+    rows = sentence_index_rows(spark, data_dir).where(~is_zero_vector(F.col("vector")))
+    sums = [F.expr(f"avg(get(vector, {i}))").alias(f"_m{i}") for i in range(DIM)]
+    # Sums differ in their last bits with the order of rows; rounding keeps equal documents equal.
+    mean = F.expr("array(" + ", ".join(f"round(_m{i}, 12)" for i in range(DIM)) + ")")
+    docs = checkpoint(number_rows(rows.groupBy("id").agg(F.count("*").alias("n_sentences"), *sums)
+                                  .select("id", "n_sentences", mean.alias("vector"))), "document_vectors")
+    ranked = nearest_rows(docs.select(F.col("_rid").alias("_lid"), "vector"),
+                          docs.select("_rid", "vector", F.col("id").alias("related_id")), DOCUMENT_K, ["related_id"],
+                          exclude_same=True)
+    return ranked.join(docs.select(F.col("_rid").alias("_lid"), "id", "n_sentences"), "_lid") \
+        .select("id", "rank", "related_id", "distance", "n_sentences")
+
+
 def sentence_lsh_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearest index rows among those sharing a bucket (the row itself included)."""
     index = _index(spark, data_dir)

@@ -16,6 +16,17 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line", T.StringType()),
         T.StructField("modified_at", T.TimestampNTZType()),
     ]),
+    "past_requests": T.StructType([
+        T.StructField("query_id", T.LongType()),
+        T.StructField("sentence", T.StringType()),
+        T.StructField("asked_at", T.TimestampNTZType()),
+    ]),
+    "delivered_lines": T.StructType([
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
+    ]),
     "word_vector_lines": T.StructType([
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
