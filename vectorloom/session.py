@@ -25,10 +25,10 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-    folder = tempfile.mkdtemp(prefix="vectorloom-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="vectorloom-"))
+    return context.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
