@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorloom.llm import words as W
+from vectorloom.operators.frequent import join_frequent
 from vectorloom.session import checkpoint
 
 # A block of benchmark hashes that is broadcast has at most this many rows (about 100 MB).
@@ -108,7 +109,9 @@ def _extend(kept: DataFrame, seeds: DataFrame, runs: DataFrame) -> DataFrame:
     starts = around.withColumn("start", F.explode_outer(F.when(size.isNotNull(), F.sequence("first", "last"))))
     candidates = starts.select("row", "id", "row_key", "n_words", "start", (F.col("start") + size).alias("end"),
                                W.joined("around", F.col("start") - F.col("first"), size).alias("run"))
-    return candidates.join(runs.select("run", "items"), "run", "left") \
+    # Marks have no run. One that no text can hold keeps them from meeting under a null key.
+    candidates = candidates.withColumn("run", F.coalesce("run", F.concat(F.lit("\n"), "row")))
+    return join_frequent(candidates, runs.select("run", "items"), "run", "left") \
         .where(F.col("items").isNotNull() | F.col("start").isNull()).drop("run")
 
 

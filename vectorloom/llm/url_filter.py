@@ -52,7 +52,7 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps:
     seeds = checkpoint(seeds, "host-seeds")
     rank = seeds.select("kind", "host", F.col("weight").alias("rank"))
     for step in range(1, steps + 1):
-        moved = edges.join(rank.withColumnRenamed("host", "a"), ["kind", "a"]) \
+        moved = join_frequent(edges, rank.withColumnRenamed("host", "a"), ["kind", "a"]) \
             .select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
         start = seeds.select("kind", "host", (F.col("weight") * (1 - damping)).alias("rank"))
         rank = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
@@ -100,5 +100,5 @@ def _shares(links: DataFrame) -> DataFrame:
     both = links.select(F.lit("allow").alias("kind"), F.col("source").alias("a"), F.col("target").alias("b"), "n") \
         .unionByName(links.select(F.lit("block").alias("kind"), F.col("target").alias("a"), F.col("source").alias("b"), "n"))
     totals = both.groupBy("kind", "a").agg(F.sum("n").alias("all"))
-    return checkpoint(both.join(totals, ["kind", "a"]).select("kind", "a", "b", (F.col("n") / F.col("all")).alias("share")),
+    return checkpoint(join_frequent(both, totals, ["kind", "a"]).select("kind", "a", "b", (F.col("n") / F.col("all")).alias("share")),
                       "host-shares")
