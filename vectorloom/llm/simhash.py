@@ -74,18 +74,23 @@ def _signed(mask: int) -> int:
 
 
 def _forest(group: np.ndarray, radius: int) -> list[tuple[int, int]]:
-    """Links that join all members of a bucket that are within reach, one for each joined member."""
+    """Links that join all members of a bucket that are within reach, one for each joined member.
+
+    Each member is tied straight to the smallest one it can reach inside the bucket, however
+    many steps away. Chains of near texts thus stay short when buckets are put together.
+    """
     left = np.sort(group.astype(np.int64)).view(np.uint64)
-    links, queue = [], []
+    links, queue, root = [], [], 0
     while len(left) or queue:
         if not queue:
+            root = int(left[0].view(np.int64))
             queue.append(left[0])
             left = left[1:]
         node = queue.pop()
         near = np.bitwise_count(left ^ node) <= radius
         if near.any():
             found = left[near]
-            links += [(int(x), int(node.view(np.int64))) for x in found.view(np.int64)]
+            links += [(int(x), root) for x in found.view(np.int64)]
             queue += list(found)
             left = left[~near]
     return links
