@@ -47,11 +47,14 @@ def test_licenses(make_docs):
     notice = license_scan.NOTICES["bsd"][0].split()
     docs = [(1, "The MIT License. the mit license"), (2, None), (3, ""), (3, "cc-by-nc"),
             (4, "Apache License, Version 2.0 and The MIT Licenses"), (5, " ".join(notice[:9] + ["oddly"] + notice[9:])),
-            (6, "redistribution and use in"), (None, "cc by nc cc by nc")]
+            (6, "redistribution and use in"), (None, "cc by nc cc by nc"),
+            (7, "Released under the MIT License, or under the mit license")]
     got = {(r.id, r.n_words): r for r in license_scan.license_matches(make_docs(docs)).collect()}
     places = {key: [tuple(p) for p in r.places] for key, r in got.items()}
     assert len(got) == len(docs)
-    assert places[1, 6] == [(0, "mit"), (3, "mit")] and got[1, 6].labels == ["mit"] and got[1, 6].score == 1
+    assert places[7, 10] == [(1, "mit"), (6, "mit")] and got[7, 10].labels == ["mit"] and got[7, 10].score == 1
+    # The name alone is no phrase, but still names the license.
+    assert places[1, 6] == [] and got[1, 6].labels == ["mit"] and got[1, 6].score == 1
     assert places[3, 3] == [(0, "cc-by-nc")] and places[None, 6] == [(0, "cc-by-nc"), (3, "cc-by-nc")]
     assert places[4, 9] == [(0, "apache-2")] and got[2, 0].labels == []
     assert got[5, len(notice) + 1].labels == ["bsd"] and got[5, len(notice) + 1].score >= 0.8

@@ -17,7 +17,7 @@ from vectorloom.llm import words as W
 
 # Short phrases that name a license wherever they stand word for word.
 PHRASES = {
-    "mit": ["the mit license"],
+    "mit": ["under the mit license"],
     "apache-2": ["apache license version 2"],
     "cc-by-nc": ["cc by nc"],
 }
@@ -25,7 +25,7 @@ PHRASES = {
 NOTICES = {
     "mit": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files the software to deal in the software without restriction",
-            "released under the mit license"],
+            "released under the mit license", "the mit license"],
     "apache-2": ["licensed under the apache license version 2 0 the license you may not use this file except in "
                  "compliance with the license"],
     "gpl-3": ["this work is licensed under the gnu general public license version 3",
