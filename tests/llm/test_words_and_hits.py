@@ -37,6 +37,13 @@ def test_contamination_matches_brute_force(spark, make_docs):
             sorted((str(i), *expected(t)) for i, t in DOCS)
 
 
+def test_documents_shorter_than_an_item(spark, make_docs):
+    nine = " ".join(ITEM.split()[:9])
+    bench = spark.createDataFrame([(1, "lone"), (2, "short item"), (3, nine), (4, ITEM)], "item_id long, text string")
+    got = decontaminate.contamination(make_docs([(1, "short"), (2, nine), (3, "lone")]), bench).collect()
+    assert sorted((r.id, r.n_words, r.n_hit, r["items"]) for r in got) == [(1, 1, 0, []), (2, 9, 9, ["3"]), (3, 1, 1, ["1"])]
+
+
 def test_contamination_of_empty_tables(spark, make_docs):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.contamination(make_docs([]), bench).count() == 0

@@ -102,6 +102,8 @@ def _extend(kept: DataFrame, seeds: DataFrame, runs: DataFrame) -> DataFrame:
         .where(is_mark == F.col("length").isNull())
     at, n = W.gram_position("gram"), F.size("words")
     size, k = F.col("length"), F.expr("(length + 1) div 2").cast("int")
+    # Runs of different lengths can share a gram, also with a document too short for the longer one.
+    near = near.where(size.isNull() | (size <= n))
     first, last = F.greatest(at + k - size, F.lit(0)), F.least(at, n - size)
     around = near.select("row", "id", "row_key", n.alias("n_words"), "length", first.alias("first"), last.alias("last"),
                          F.when(size.isNotNull(), F.slice("words", first + 1, last - first + size)).alias("around"))
