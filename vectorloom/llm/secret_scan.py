@@ -21,18 +21,29 @@ HEX = re.compile(r"([0-9a-f]{16,})")
 KINDS = [("assign", ASSIGNED, 12), ("access", ACCESS_KEY, 18), ("hex", HEX, 16)]
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 
-# Strings that may be keys: long runs without spaces that mix letters and digits.
-CANDIDATE = re.compile(r"(?a)(?<![\w+/=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# Strings that may be keys: long runs of the characters that keys are made of.
+CANDIDATE = re.compile(r"(?a)(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,}")
 # Not secrets although random: digests by their lengths in hexadecimal digits, and UUIDs.
 DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
 UUID = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 # Names in code and paths: words of letters, each with at most a short number, joined by _, - or /.
 IDENTIFIER = re.compile(r"(?:[A-Za-z]{2,}[0-9]{0,4}|[0-9]{1,4})(?:[_/-](?:[A-Za-z]{2,}[0-9]{0,4}|[0-9]{1,4}))*")
+LETTERS = re.compile(r"[A-Za-z]+")
 
 MAX_CHARS_PER_TOKEN = 2.0
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
+def is_identifier(value: str, count_tokens, max_ratio: float = MAX_CHARS_PER_TOKEN) -> bool:
+    """Whether ``value`` has the form of a name and its letters are words that the tokenizer knows."""
+    if not IDENTIFIER.fullmatch(value):
+        return False
+    parts = LETTERS.findall(value)
+    tokens = sum(map(count_tokens, parts))
+    # Short words of one token each are known as well as they can be.
+    return tokens == len(parts) or sum(map(len, parts)) > max_ratio * tokens
+
+
 def secret_spans(text: str, count_tokens, max_ratio: float = MAX_CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret by start; positions are code points."""
     found = []
@@ -43,9 +54,9 @@ def secret_spans(text: str, count_tokens, max_ratio: float = MAX_CHARS_PER_TOKEN
         found += [(kind, *m.span()) for m in pattern.finditer(text) if m.end(1) - m.start(1) >= least]
     for m in CANDIDATE.finditer(text):
         value = m.group()
-        if DIGEST.fullmatch(value) or UUID.fullmatch(value) or IDENTIFIER.fullmatch(value):
+        if DIGEST.fullmatch(value) or UUID.fullmatch(value) or len(value) > max_ratio * count_tokens(value):
             continue
-        if len(value) <= max_ratio * count_tokens(value) and not any(s < m.end() and m.start() < e for _, s, e in found):
+        if not is_identifier(value, count_tokens, max_ratio) and not any(s < m.end() and m.start() < e for _, s, e in found):
             found.append(("random", *m.span()))
     order = [kind for kind, *_ in KINDS] + ["random"]
     return sorted(found, key=lambda span: (span[1], order.index(span[0])))
