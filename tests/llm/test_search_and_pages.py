@@ -63,3 +63,15 @@ def test_verdicts_follow_rules_and_links(spark):
                    3: ("friend.org", "/a", None, "allow"), 4: ("shady.org", "", None, "block"), 5: ("", "", None, "allow"),
                    6: ("", "", None, "allow"), 7: ("notbad.com", "", None, "allow")}
     assert url_filter.judge_pages(table.where("page_id < 0"), rules).count() == 0
+
+
+def test_verdicts_do_not_depend_on_pages_elsewhere(spark):
+    rules = [("allow", "good.com", "/"), ("block", "bad.com", "/"), ("block", "far.com", "/")]
+    link = '<a href="https://{}/x">'
+    pages = [(1, "http://bad.com/", None), (2, "http://good.com/", link.format("mixed.org") + link.format("other.org")),
+             (3, "http://shady.org/", link.format("bad.com")), (4, "http://mixed.org/", link.format("bad.com") * 3)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    elsewhere = spark.range(100, 400_000).selectExpr("id as page_id", "'http://far.com/' as url", "null as html")
+    for whole in (table, table.unionByName(elsewhere)):
+        got = {r.id: r.verdict for r in url_filter.judge_pages(whole, rules).where("id < 100").collect()}
+        assert got == {1: "block", 2: "allow", 3: "block", 4: "block"}

@@ -62,12 +62,13 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps:
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url",
-                html_col: str = "html", min_distrust: float = 1e-6, steps: int = STEPS) -> DataFrame:
+                html_col: str = "html", steps: int = STEPS) -> DataFrame:
     """``id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every page.
 
     The longest fitting rule decides. Without one, a page is blocked when its host's distrust
-    is above both ``min_distrust`` and its trust, and allowed otherwise; so hosts that no
-    chain of links ties to a blocked one are allowed. ``rules`` is a short list; each is
+    is above its trust, and allowed otherwise; so hosts that no chain of links ties to a
+    blocked one are allowed. Each page with a rule gives its host the same weight, however
+    many there are, so pages elsewhere do not change a verdict. ``rules`` is a short list; each is
     (allow or block, host, path). Null urls have an empty host and path; repeated rows are
     judged each on its own; other columns are ignored.
     """
@@ -75,10 +76,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     judged = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")) \
         .withColumn("match", matching_rule("host", "path", rules))
     seeds = judged.where("match is not null and host <> ''").groupBy(F.col("match.verdict").alias("kind"), "host") \
-        .agg(F.count("*").alias("pages"))
-    total = checkpoint(seeds, "judged-hosts")
-    sums = total.groupBy("kind").agg(F.sum("pages").alias("all"))
-    weights = total.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("pages") / F.col("all")).alias("weight"))
+        .agg(F.count("*").cast("double").alias("weight"))
+    weights = checkpoint(seeds, "judged-hosts")
 
     links = checkpoint(host_links(pages, host, html_col), "host-links")
     if links.isEmpty():
@@ -88,8 +87,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     by_host = ranks.groupBy("host").agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "allow", F.col("rank"))), F.lit(0.0)).alias("trust"),
         F.coalesce(F.sum(F.when(F.col("kind") == "block", F.col("rank"))), F.lit(0.0)).alias("distrust"))
-    blocked = by_host.where((F.col("distrust") > min_distrust) & (F.col("distrust") > F.col("trust"))) \
-        .select("host", F.lit(True).alias("blocked"))
+    blocked = by_host.where("distrust > trust").select("host", F.lit(True).alias("blocked"))
     verdict = F.coalesce("match.verdict", F.when(F.col("blocked"), "block"), F.lit("allow"))
     return join_frequent(judged, blocked, "host", "left") \
         .select("id", "host", "path", F.col("match.rule").alias("rule"), verdict.alias("verdict"))
