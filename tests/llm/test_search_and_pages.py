@@ -75,3 +75,17 @@ def test_verdicts_do_not_depend_on_pages_elsewhere(spark):
     for whole in (table, table.unionByName(elsewhere)):
         got = {r.id: r.verdict for r in url_filter.judge_pages(whole, rules).where("id < 100").collect()}
         assert got == {1: "block", 2: "allow", 3: "block", 4: "block"}
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    link = '<a href="https://h{}.org/">'
+    pages = [(i, f"http://h{i}.org/", link.format(i - 1) if i else None) for i in range(12)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.verdict for r in url_filter.judge_pages(table, [("block", "h0.org", "/")]).collect()} == {"block"}
+
+
+def test_ranks_settle_in_a_circle(spark):
+    edges = spark.createDataFrame([("block", "a", "b", 1.0), ("block", "b", "a", 1.0)], "kind string, a string, b string, share double")
+    seeds = spark.createDataFrame([("block", "a", 1.0)], "kind string, host string, weight double")
+    got = {r.host: r["rank"] for r in url_filter.spread(edges, seeds).collect()}
+    assert got == pytest.approx({"a": 0.15 / (1 - 0.85 ** 2), "b": 0.15 * 0.85 / (1 - 0.85 ** 2)}, abs=1e-5)

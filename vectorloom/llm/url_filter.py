@@ -19,7 +19,8 @@ from vectorloom.session import checkpoint
 Rule = tuple[str, str, str]  # (verdict, host, path)
 LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-STEPS = 8
+# Ranks are settled when a step adds less than this to all of them together; a page with a rule weighs 1.
+TOLERANCE = 1e-6
 _STORE_EVERY = 4
 
 
@@ -47,22 +48,30 @@ def host_links(pages: DataFrame, host: Column, html_col: str) -> DataFrame:
     return links.groupBy("source", "target").agg(F.count("*").alias("n"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
-    """Personalised PageRank for each ``kind``: edges (kind, a, b, share), seeds (kind, host, weight)."""
-    seeds = checkpoint(seeds, "host-seeds")
-    rank = seeds.select("kind", "host", F.col("weight").alias("rank"))
-    for step in range(1, steps + 1):
-        moved = join_frequent(edges, rank.withColumnRenamed("host", "a"), ["kind", "a"]) \
-            .select("kind", F.col("b").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        start = seeds.select("kind", "host", (F.col("weight") * (1 - damping)).alias("rank"))
-        rank = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % _STORE_EVERY == 0:
-            rank = checkpoint(rank, "host-ranks")
-    return rank
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """Personalised PageRank for each ``kind``: edges (kind, a, b, share), seeds (kind, host, weight).
+
+    Goes on until a step adds less than ``tolerance`` to all ranks together and no new host is reached.
+    """
+    first = F.col("weight") * (1 - damping)
+    ranks = checkpoint(seeds.select("kind", "host", first.alias("rank"), first.alias("added")), "host-seeds")
+    reached, settled = ranks.count(), False
+    while not settled:
+        for _ in range(_STORE_EVERY):
+            moved = join_frequent(edges, ranks.select("kind", F.col("host").alias("a"), "added"), ["kind", "a"]) \
+                .select("kind", F.col("b").alias("host"), (F.col("added") * F.col("share") * damping).alias("added"))
+            ranks = ranks.select("kind", "host", "rank", F.lit(0.0).alias("added")) \
+                .unionByName(moved.withColumn("rank", F.col("added"))) \
+                .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("added").alias("added"))
+        ranks = checkpoint(ranks, "host-ranks")
+        before = reached
+        reached, added = ranks.agg(F.count("*"), F.coalesce(F.sum("added"), F.lit(0.0))).first()
+        settled = added == 0 or added < tolerance and reached == before
+    return ranks.drop("added")
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id", url_col: str = "url",
-                html_col: str = "html", steps: int = STEPS) -> DataFrame:
+                html_col: str = "html", tolerance: float = TOLERANCE) -> DataFrame:
     """``id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every page.
 
     The longest fitting rule decides. Without one, a page is blocked when its host's distrust
@@ -83,7 +92,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     if links.isEmpty():
         ranks = weights.withColumnRenamed("weight", "rank")
     else:
-        ranks = spread(_shares(links), weights, steps=steps)
+        ranks = spread(_shares(links), weights, tolerance=tolerance)
     by_host = ranks.groupBy("host").agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "allow", F.col("rank"))), F.lit(0.0)).alias("trust"),
         F.coalesce(F.sum(F.when(F.col("kind") == "block", F.col("rank"))), F.lit(0.0)).alias("distrust"))
