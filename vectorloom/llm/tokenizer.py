@@ -13,6 +13,8 @@ import tiktoken
 # How byte-level BPE cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# One token of the vocabulary that is no merge of bytes. Texts that hold it word for word get its id.
+END_OF_TEXT = {"<|endoftext|>": 50256}
 # No token spans a space that is followed by a visible character, so words can be counted one by one.
 WORD_START = re.compile(r" (?=\S)")
 _CACHED_WORDS = 1_000_000
@@ -25,12 +27,12 @@ class WordTokenizer:
     def __init__(self, folder: str):
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding(RANKS_FILE, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding(RANKS_FILE, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
         self._counts = _Memory(lambda word: len(self.encoding.encode_ordinary(word)))
 
     def ids(self, text: str) -> array:
         """All token ids as unsigned 32-bit numbers."""
-        return array("I", self.encoding.encode_ordinary(text))
+        return array("I", self.encoding.encode(text, allowed_special="all"))
 
     def count(self, text: str) -> int:
         first, *rest = WORD_START.split(text)
