@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorloom.llm import (decontaminate, license_scan, packing, product_search, quality, secret_scan, simhash,
-                            token_counts, url_filter, warc)
+from vectorloom.llm import (chat_format, decontaminate, license_scan, manifest, packing, product_search, quality,
+                            secret_scan, simhash, token_counts, url_filter, warc)
 from vectorloom.session import run_dir
 
 # (verdict, host, path)
@@ -109,3 +109,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Each conversation as training text: its length, and what reading it back gives."""
+    chats = chat_format.format_chats(turns).select(
+        "conversation", "misplaced", "complete", chat_format.training_text().alias("text"), chat_format.learned_text().alias("learned"))
+    read = chats.withColumn("turns", chat_format.read_turns("text"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(F.col("conversation").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(said, 256).alias("turns_sha256"), F.char_length("learned").cast("long").alias("loss_chars"),
+                       F.sha2("learned", 256).alias("loss_sha256"), F.char_length("text").cast("long").alias("formatted_chars"),
+                       "misplaced", "complete")
+
+
+def document_manifest(docs: DataFrame, received: dict[str, str] | None = None) -> DataFrame:
+    """Root and proof of every document in a tree for each source; ``received`` as in ``manifest.prove_rows``."""
+    proofs = manifest.prove_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], "source", "doc_id", received)
+    return proofs.withColumnRenamed("id", "doc_id")
