@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vectorloom.llm import (chat_format, decontaminate, license_scan, manifest, packing, product_search, quality,
-                            secret_scan, simhash, token_counts, url_filter, warc)
+from vectorloom.llm import (chat_format, decontaminate, lexical_search, license_scan, manifest, packing, product_search,
+                            quality, secret_scan, simhash, token_counts, url_filter, warc)
 from vectorloom.session import run_dir
 
 # (verdict, host, path)
@@ -111,6 +111,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("component").alias("component_id"))
 
 
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    ranked = lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return ranked.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Each conversation as training text: its length, and what reading it back gives."""
     chats = chat_format.format_chats(turns).select(
