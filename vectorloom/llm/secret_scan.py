@@ -7,6 +7,8 @@ A random string has no such parts and takes a token for every character or two.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -52,11 +54,16 @@ def secret_spans(text: str, count_tokens, max_ratio: float = MAX_CHARS_PER_TOKEN
         if kind == "assign" and not any(word in lower for word in ASSIGN_WORDS) or kind == "access" and "AKIA" not in text:
             continue
         found += [(kind, *m.span()) for m in pattern.finditer(text) if m.end(1) - m.start(1) >= least]
+    known = sorted((start, end) for _, start, end in found)
+    starts, ends = [s for s, _ in known], list(accumulate((e for _, e in known), max))
     for m in CANDIDATE.finditer(text):
+        before = bisect_left(starts, m.end())  # known spans that start before this one ends
+        if before and ends[before - 1] > m.start():
+            continue
         value = m.group()
         if DIGEST.fullmatch(value) or UUID.fullmatch(value) or len(value) > max_ratio * count_tokens(value):
             continue
-        if not is_identifier(value, count_tokens, max_ratio) and not any(s < m.end() and m.start() < e for _, s, e in found):
+        if not is_identifier(value, count_tokens, max_ratio):
             found.append(("random", *m.span()))
     order = [kind for kind, *_ in KINDS] + ["random"]
     return sorted(found, key=lambda span: (span[1], order.index(span[0])))

@@ -1,12 +1,13 @@
 """Token counts that follow edits without counting whole texts again.
 
 Each document keeps a segment tree. A leaf holds a run of pre-tokens, a node the characters
-and tokens below it. An edit re-encodes only the leaves that it touches, with the leaf before
-them if their new start could merge with it, and updates the sums above.
+and tokens below it. An edit re-encodes only the leaves that it touches, with a leaf beside
+them if the edit's new ends could merge with it, and updates the sums above.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,9 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectorloom.llm.tokenizer import WORD_START, WordTokenizer, tokenizer
+from vectorloom.llm.tokenizer import WordTokenizer, tokenizer
 
-LEAF_WORDS = 64
+LEAF_CHARS = 400
+# Places that no token spans, whatever stands around them: before a space and a visible
+# character, between a line end and a visible character, between a letter and a full stop or comma.
+CUT = re.compile(r"(?= \S)|(?<=\n)(?=\S)|(?<=[^\W\d_])(?=[.,;:!?。，、；：！？])")
 Edit = tuple[int, int, str]  # start, end and replacement, in characters of the text before any edit
 
 
@@ -25,16 +29,14 @@ class TokenTree:
 
     def __init__(self, text: str, coder: WordTokenizer):
         self.coder = coder
-        first, *rest = WORD_START.split(text)
-        counts = [len(coder.encoding.encode_ordinary(first)), *coder.counts(rest)]
-        words = [first, *rest]
-        cuts = range(0, len(words), LEAF_WORDS)
-        # Every leaf but the first starts with the space that parts its words from the last leaf's.
-        self.leaves = [" " * (i > 0) + " ".join(words[i:i + LEAF_WORDS]) for i in cuts]
+        cuts = [0]
+        while cut := CUT.search(text, cuts[-1] + LEAF_CHARS):
+            cuts.append(cut.start())
+        self.leaves = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
         self.size = 1 << (len(self.leaves) - 1).bit_length()
         self.chars, self.tokens = np.zeros((2, 2 * self.size), np.int64)
         self.chars[self.size:self.size + len(self.leaves)] = [len(leaf) for leaf in self.leaves]
-        self.tokens[self.size:self.size + len(self.leaves)] = np.add.reduceat(counts, cuts)
+        self.tokens[self.size:self.size + len(self.leaves)] = [coder.count(leaf) for leaf in self.leaves]
         for node in (self.chars, self.tokens):
             size = self.size
             while size > 1:
@@ -71,9 +73,12 @@ class TokenTree:
         last = self._leaf_at(max(min(end, length) - 1, start if start < length else length - 1))[0]
         touched = "".join(self.leaves[first:last + 1])
         changed = touched[:start - before] + new + touched[end - before:]
-        while first > 0 and not WORD_START.match(changed):
+        while first > 0 and not _parted(self.leaves[first - 1], changed):
             first -= 1
             changed = self.leaves[first] + changed
+        while last + 1 < len(self.leaves) and not _parted(changed, self.leaves[last + 1]):
+            last += 1
+            changed += self.leaves[last]
         self._set(first, changed)
         for leaf in range(first + 1, last + 1):
             if self.leaves[leaf]:
@@ -90,6 +95,24 @@ class TokenTree:
             node //= 2
 
 
+def _parted(left: str, right: str) -> bool:
+    """Whether no token can span the place between two texts."""
+    return bool(left and right and CUT.match(left[-1] + right[:2], 1))
+
+
+def joined(edits: Iterable[Edit], text: str) -> list[Edit]:
+    """The same edits in order, those close to each other as one, so that no leaf is encoded for each of them."""
+    found: list[tuple[int, int, list[str]]] = []
+    for start, end, new in sorted(edits):
+        if found and start - found[-1][1] < LEAF_CHARS and end - found[-1][0] < 4 * LEAF_CHARS:
+            first, before, parts = found[-1]
+            found[-1] = (first, end, parts)
+            parts += [text[before:start], new]
+        else:
+            found.append((start, end, [new]))
+    return [(start, end, "".join(parts)) for start, end, parts in found]
+
+
 def repeated_lines(text: str) -> Iterator[Edit]:
     """Edits that take out every line that stood before in the same text, with its line end."""
     seen, at = set(), 0
@@ -118,8 +141,8 @@ def edited_counts(docs: DataFrame, tokenizer_dir: str, id_col: str = "doc_id", t
             for text in batch["text"]:
                 text = text.as_py() or ""
                 tree = TokenTree(text, coder)
-                before, changes = tree.total, sorted(edits(text), reverse=True)
-                for change in changes:  # from the end, so that earlier positions keep
+                before, changes = tree.total, list(edits(text))
+                for change in reversed(joined(changes, text)):  # from the end, so that earlier positions keep
                     tree.replace(*change)
                 rows.append((before, len(changes), tree.total, tree.encoded))
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 4
