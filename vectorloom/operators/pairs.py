@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
 
-from vectorloom.session import checkpoint
-
 # Ship the kernels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -91,6 +89,7 @@ def _block_kernel(mode: str, k: int, threshold: float, exclude_same: bool,
         if coded:
             ha, hb = np.stack(left["_codes"]), np.stack(right["_codes"])
         bn = np.einsum("ij,ij->i", b, b)
+        limits = left["_limit"].fillna(np.inf).to_numpy(np.float64) if "_limit" in left else None
         out_l, out_r, out_d = [], [], []
         # Comparing codes takes up to a byte for each table and cell.
         step = max(1, CHUNK_CELLS // max(1, len(b)) // (max(1, ha.shape[1] // 8) if coded else 1))
@@ -107,6 +106,8 @@ def _block_kernel(mode: str, k: int, threshold: float, exclude_same: bool,
                 kk = min(k, d2.shape[1])
                 kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
                 keep = d2 <= (kth[:, None] + slack)
+                if limits is not None:
+                    keep &= d2 <= limits[s:s + step, None] ** 2 + slack
             else:
                 keep = d2 < (threshold * threshold + slack)
             keep &= np.isfinite(d2)
@@ -132,32 +133,6 @@ def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows), min(FEWEST_BLOCKS, math.ceil(n / SMALL_BLOCK_ROWS)))
 
 
-def nearest_rows(left: DataFrame, right: DataFrame, k: int, order: list[str], exclude_same: bool = False) -> DataFrame:
-    """(_lid, rank, distance, order columns): the ``k`` nearest right rows of every left row.
-
-    ``left`` has (_lid, vector), ``right`` (_rid, vector, order columns); both should be
-    materialised, and ``exclude_same`` expects one table under both names. Ties in distance go
-    by ``order``. Equal vectors are compared once, and of the rows that share one only the
-    first k + 1 can be answers, so many equal vectors make no more pairs than different ones.
-    """
-    held = checkpoint(number_rows(right.select("vector").distinct(), "_v"), "held_vectors")
-    asked = held if exclude_same else checkpoint(number_rows(left.select("vector").distinct(), "_v"), "asked_vectors")
-    first = Window.partitionBy("vector").orderBy(*order, "_rid")
-    candidates = right.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= k + 1) \
-        .join(held.withColumnRenamed("_v", "_hv"), "vector").drop("vector", "_n")
-    near = block_pairs(asked.select(F.col("_v").alias("_lid"), F.col("vector").alias("_vec")),
-                       held.select(F.col("_v").alias("_rid"), F.col("vector").alias("_vec")), mode="knn", k=k + 1)
-    found = near.select(F.col("_lid").alias("_v"), F.col("_rid").alias("_hv"), "distance").join(candidates, "_hv")
-    best = Window.partitionBy("_v").orderBy("distance", *order, "_rid")
-    found = found.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).drop("_hv")
-    rows = left.join(asked, "vector").select("_lid", "_v").join(found, "_v")
-    if exclude_same:
-        rows = rows.where("_lid <> _rid")
-    last = Window.partitionBy("_lid").orderBy("_n")
-    return rows.withColumn("rank", F.row_number().over(last).cast("int")).where(F.col("rank") <= k) \
-        .select("_lid", "rank", "distance", *order)
-
-
 def block_pairs(left: DataFrame, right: DataFrame, *, mode: str, k: int = 0,
                 threshold: float = 0.0, exclude_same: bool = False,
                 group_cols: list[str] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -166,8 +141,8 @@ def block_pairs(left: DataFrame, right: DataFrame, *, mode: str, k: int = 0,
     ``left`` has (_lid, _vec[, group_cols]) and ``right`` (_rid, _vec[, group_cols]);
     both should be materialised. If both have ``_codes`` (one bucket code per hash
     table) only pairs whose codes agree in some table count. ``mode`` is ``knn`` (each left row's ``k`` nearest
-    per block, ties at the boundary included) or ``join`` (pairs with distance
-    below ``threshold``). ``exclude_same`` drops pairs with ``_lid == _rid``.
+    per block, ties at the boundary included, none beyond the row's ``_limit`` if ``left`` has that
+    column) or ``join`` (pairs with distance below ``threshold``). ``exclude_same`` drops pairs with ``_lid == _rid``.
     With ``group_cols`` only rows of equal groups meet, and each group is split
     into blocks by its own size.
     """
@@ -189,7 +164,8 @@ def block_pairs(left: DataFrame, right: DataFrame, *, mode: str, k: int = 0,
         lb = F.lit(_blocks(left.count(), block_rows))
         rb = F.lit(_blocks(right.count(), block_rows))
     codes = ["_codes"] if "_codes" in left.columns and "_codes" in right.columns else []
-    lx = left.select(*groups, "_lid", "_vec", *codes,
+    limit = ["_limit"] if "_limit" in left.columns else []
+    lx = left.select(*groups, "_lid", "_vec", *codes, *limit,
                      F.pmod(F.xxhash64("_lid"), lb).cast("int").alias("_lb"),
                      F.explode(F.sequence(F.lit(0), rb - 1)).alias("_rb"))
     rx = right.select(*groups, "_rid", "_vec", *codes,

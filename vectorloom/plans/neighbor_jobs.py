@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from vectorloom import DIM
 from vectorloom.functions.vectors import is_zero_vector
 from vectorloom.operators import lsh
-from vectorloom.operators.pairs import block_pairs, nearest_rows, number_rows, rank_pairs
+from vectorloom.operators.near_cells import close_pairs, nearest_rows
+from vectorloom.operators.pairs import number_rows, rank_pairs
 from vectorloom.plans.index_jobs import query_vectors, search_sentences
 from vectorloom.plans.inputs import lexicon, sentence_index_rows
 from vectorloom.session import checkpoint, run_dir
@@ -88,9 +89,9 @@ def _word_ranked(vocab: DataFrame, pairs: DataFrame) -> DataFrame:
 def word_neighbors_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five nearest other words of every vocabulary word, ties by word."""
     vocab = _vocab(spark, data_dir)
-    v = vocab.select("_rid", F.col("vector").alias("_vec"))
-    pairs = block_pairs(v.withColumnRenamed("_rid", "_lid"), v, mode="knn", k=WORD_K, exclude_same=True)
-    return _word_ranked(vocab, pairs)
+    ranked = nearest_rows(vocab.select(F.col("_rid").alias("_lid"), "vector"),
+                          vocab.select("_rid", "vector", F.col("word").alias("neighbor")), WORD_K, ["neighbor"], exclude_same=True)
+    return ranked.join(vocab.select(F.col("_rid").alias("_lid"), "word"), "_lid").select("word", "rank", "neighbor", "distance")
 
 
 def word_neighbors_lsh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +156,7 @@ def _pair_rows(index: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _exact_pairs(index: DataFrame) -> DataFrame:
-    v = index.select("_rid", F.col("vector").alias("_vec"))
-    return block_pairs(v.withColumnRenamed("_rid", "_lid"), v, mode="join", threshold=JOIN_THRESHOLD)
+    return close_pairs(index.select("_rid", F.col("vector").alias("_vec")), JOIN_THRESHOLD)
 
 
 def _hashed_pairs(spark: SparkSession, index: DataFrame) -> DataFrame:
