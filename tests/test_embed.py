@@ -1,6 +1,6 @@
 import pytest
 
-from vectorloom.operators.embed import embed_sentences
+from vectorloom.operators.embed import embed_sentences, frequent_words
 
 
 def vocab_and_stops(spark):
@@ -23,3 +23,18 @@ def test_mean_of_known_non_stopword_tokens(spark, bounded):
         assert got[k].vector == [0.0, 0.0]
     assert got[5].vector == pytest.approx([1.0, 0.5])
     assert got[4].n_tokens == 0 and got[2].n_stop == 1 and got[3].n_unknown == 1
+
+
+def test_frequent_words_are_joined_apart(spark):
+    # Made-up sentences in which one known and one unknown word are everywhere.
+    rest = ["blue", "", "blue blue", "green x", "red"] * 20
+    sentences = [(i, f"red unknown {w}" + " the" * (i % 3)) for i, w in enumerate(rest)] + [(900, "")]
+    df = spark.createDataFrame(sentences, "n int, sentence string")
+    vocab = spark.createDataFrame([("red", [1.0, 2.0]), ("blue", [3.0, 4.0]), ("green", [5.0, 0.0])], "word string, vector array<double>")
+    stop = spark.createDataFrame([("the",)], "word string")
+    found = lambda **kw: {tuple(map(str, r)) for r in embed_sentences(
+        df, ["n"], "sentence", vocab, stop, dim=2, with_counts=True, **kw).collect()}
+    assert found(frequent=70) == found(frequent=10_000) == found(vocab_rows=3, stop_rows=1)
+    words = spark.createDataFrame([(w,) for _, text in sentences for w in text.split()] + [(None,)] * 500, "word string")
+    assert {(r.word, r.vector and r.vector[0]) for r in frequent_words(words, vocab, 70).collect()} == {
+        ("red", 1.0), ("unknown", None), ("the", None)}

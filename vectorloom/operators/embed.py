@@ -7,36 +7,63 @@ Plan shape when the vocabulary has a proven size bound that fits a broadcast:
       -> broadcast hash join stopwords, broadcast hash join vocabulary
       -> hash aggregate on the same keys (no second exchange)
 
-Above the bound the vocabulary join is a shuffle join. Token rows then carry a
-compact 64-bit sentence id instead of the sentence text: sentences are numbered
-once and checkpointed, so the numbering is fixed even if executors are lost, and
-the per-sentence sums are joined back by that id.
+Above the bound the vocabulary is joined in two parts. Frequent words, few by definition,
+are broadcast with their vectors, so that no task gets all rows of one word; the others
+meet the vocabulary in a shuffle join. Token rows then carry a compact 64-bit sentence id
+instead of the sentence text: sentences are numbered once and checkpointed, so the
+numbering is fixed even if executors are lost, and the per-sentence sums are joined back
+by that id.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from vectorloom import DIM
 from vectorloom.functions.text import tokens
-from vectorloom.session import checkpoint, fits_broadcast, maybe_broadcast
+from vectorloom.session import DEFAULT_BROADCAST_BYTES, checkpoint, fits_broadcast, maybe_broadcast
 
 # Rough bytes per vocabulary row: the word plus its vector.
 VOCAB_ROW_BYTES = 64 + 8 * DIM + 32
 STOPWORD_ROW_BYTES = 64
+# A word with at least this many occurrences is too much for one task of a shuffle join.
+FREQUENT = 100_000
+
+
+def frequent_words(toks: DataFrame, voc: DataFrame, least: int = FREQUENT) -> DataFrame:
+    """The words with ``least`` occurrences or more, with their rows of ``voc`` or nulls.
+
+    The limit rises with the number of tokens, so that the result can always be broadcast.
+    """
+    counts = checkpoint(toks.where("word is not null").groupBy("word").count(), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    least = max(least, math.ceil(total * VOCAB_ROW_BYTES / DEFAULT_BROADCAST_BYTES))  # at most total / least words
+    return checkpoint(counts.where(F.col("count") >= least).select("word").join(voc, "word", "left"), "frequent-words")
+
+
+def _with_vectors(toks: DataFrame, voc: DataFrame, frequent: int) -> DataFrame:
+    """Left join of ``toks`` and a vocabulary of any size on ``word``; frequent words never meet in one task."""
+    often = frequent_words(toks, voc, frequent)
+    rare = toks.where("word is not null").join(F.broadcast(often.select("word")), "word", "left_anti").join(voc, "word", "left")
+    return toks.join(F.broadcast(often), "word").unionByName(rare) \
+        .unionByName(toks.where("word is null"), allowMissingColumns=True)
 
 
 def _token_rows(df: DataFrame, keys: list[str], text_col: str,
                 vocab: DataFrame, stopwords: DataFrame,
-                vocab_rows: int | None, stop_rows: int | None) -> DataFrame:
+                vocab_rows: int | None, stop_rows: int | None, frequent: int = FREQUENT) -> DataFrame:
     ready = isinstance(df.schema[text_col].dataType, ArrayType)
     toks = df.select(*keys, F.explode_outer(F.col(text_col) if ready else tokens(text_col)).alias("word"))
     stop = stopwords.select("word", F.lit(True).alias("_is_stop"))
     toks = toks.join(maybe_broadcast(stop, stop_rows, STOPWORD_ROW_BYTES), "word", "left")
     voc = vocab.select("word", F.col("vector").alias("_wv"))
-    return toks.join(maybe_broadcast(voc, vocab_rows, VOCAB_ROW_BYTES), "word", "left")
+    if vocab_rows is not None:
+        return toks.join(maybe_broadcast(voc, vocab_rows, VOCAB_ROW_BYTES), "word", "left")
+    return _with_vectors(toks, voc, frequent)
 
 
 _USED = "_is_stop IS NULL AND _wv IS NOT NULL"
@@ -61,14 +88,15 @@ def _aggregate(toks: DataFrame, keys: list[str], dim: int) -> DataFrame:
 def embed_sentences(df: DataFrame, keys: list[str], text_col: str,
                     vocab: DataFrame, stopwords: DataFrame, *,
                     vocab_rows: int | None = None, stop_rows: int | None = None,
-                    dim: int = DIM, with_counts: bool = False) -> DataFrame:
+                    dim: int = DIM, with_counts: bool = False, frequent: int = FREQUENT) -> DataFrame:
     """Add ``vector`` (and token counts) to the rows of ``df``, one row per distinct key.
 
     ``keys`` must identify a row of ``df``; ``text_col`` is tokenised as it is,
     or holds an array of ready-made tokens (as a word segmenter gives them for Chinese).
     ``vocab`` is (word, vector) with one row per word and ``stopwords`` is (word).
     ``vocab_rows`` / ``stop_rows`` are proven upper bounds on their row counts
-    (for instance the raw file's line count) and decide whether to broadcast.
+    (for instance the raw file's line count) and decide whether to broadcast; ``frequent`` is
+    the number of occurrences from which a word of a larger vocabulary is broadcast alone.
     Repeated tokens count each time; a row without a known non-stopword token
     gets ``dim`` zeros. With ``with_counts`` the result also has n_tokens,
     n_stop, n_known and n_unknown.
@@ -79,6 +107,6 @@ def embed_sentences(df: DataFrame, keys: list[str], text_col: str,
         return _aggregate(toks, keys, dim).select(*keys, "vector", *extra)
 
     numbered = checkpoint(df.select(*keys, text_col).withColumn("_sid", F.monotonically_increasing_id()))
-    toks = _token_rows(numbered, ["_sid"], text_col, vocab, stopwords, None, stop_rows)
+    toks = _token_rows(numbered, ["_sid"], text_col, vocab, stopwords, None, stop_rows, frequent)
     sums = _aggregate(toks, ["_sid"], dim)
     return numbered.join(sums, "_sid").select(*keys, "vector", *extra)
