@@ -9,6 +9,7 @@ from vectorloom.functions.text import doc_id
 from vectorloom.operators import corpus as ops
 from vectorloom.operators.embed import embed_sentences
 from vectorloom.operators import vocabulary as vocab_ops
+from vectorloom.operators.new_words import new_words, strings_with_neighbours, word_scores
 from vectorloom.operators.segment import with_words
 from vectorloom.plans.inputs import Lexicon, lexicon
 from vectorloom.session import checkpoint, run_dir
@@ -90,6 +91,37 @@ def embed_segmented_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.join(vectors, "row").select("path", doc_id("path").alias("id"), "sentence", "words", "vector")
 
 
+def _counted_strings(sentences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Chinese strings with their neighbours, and their plain counts; both stored."""
+    strings = checkpoint(strings_with_neighbours(sentences), "chinese-strings")
+    return strings, checkpoint(strings.groupBy("word").agg(F.sum("n").alias("n")), "string-counts")
+
+
+def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings of Chinese characters that behave like words but are neither in the vocabulary nor stopwords."""
+    lex = lexicon(spark, data_dir)
+    known = lex.vocab.select("word").unionByName(lex.stopwords.select("word"))
+    return new_words(*_counted_strings(ops.distinct_sentences(_lines(spark, data_dir))), known)
+
+
+def probable_sentences(spark: SparkSession, data_dir: str, lex: Lexicon) -> DataFrame:
+    """(path, sentence, row, words): every distinct corpus sentence cut into its most probable words."""
+    sentences = checkpoint(ops.distinct_sentences(_lines(spark, data_dir)), "distinct-sentences")
+    known = lex.vocab.select("word").unionByName(lex.stopwords.select("word"))
+    strings, counts = _counted_strings(sentences)
+    known = known.unionByName(new_words(strings, counts, known).select("word"))
+    scores = checkpoint(word_scores(sentences, counts, known), "word-scores")
+    return with_words(sentences, "sentence", scores, scores.count())
+
+
+def embed_probable_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed the corpus with runs of Chinese characters cut into their most probable words, new ones included."""
+    lex = lexicon(spark, data_dir).materialized()
+    cut = probable_sentences(spark, data_dir, lex)
+    vectors = embed_sentences(cut.select("row", "words"), ["row"], "words", lex.vocab, lex.stopwords, **lex.kwargs())
+    return cut.join(vectors, "row").select("path", doc_id("path").alias("id"), "sentence", "words", "vector")
+
+
 def write_sentence_vectors_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed the corpus, append it to a sentence-vector CSV and read the CSV back."""
     out = run_dir(spark, "sentence_vectors_csv")
