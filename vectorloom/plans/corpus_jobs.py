@@ -9,6 +9,7 @@ from vectorloom.functions.text import doc_id
 from vectorloom.operators import corpus as ops
 from vectorloom.operators.embed import embed_sentences
 from vectorloom.operators import vocabulary as vocab_ops
+from vectorloom.operators import word_training
 from vectorloom.operators.new_words import new_words, strings_with_neighbours, word_scores
 from vectorloom.operators.segment import with_words
 from vectorloom.plans.inputs import Lexicon, lexicon
@@ -122,6 +123,21 @@ def embed_probable_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.join(vectors, "row").select("path", doc_id("path").alias("id"), "sentence", "words", "vector")
 
 
+def train_word_vectors(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Train vectors for the corpus's own words, write them as a word-vector file and return what it holds.
+
+    The file in the folder ``location`` can take the place of the present one.
+    """
+    location = location or run_dir(spark, "word_vector_file")
+    lex = lexicon(spark, data_dir).materialized()
+    trained = checkpoint(word_training.train_word_vectors(probable_sentences(spark, data_dir, lex)), "trained-words")
+    word_vectors.write_word_vector_file(trained, location)
+    written = word_vectors.load_vocabulary(word_vectors.read_word_vector_file(spark, location)).select("word", "vector")
+    known = lex.vocab.select("word", F.lit(False).alias("is_new"))
+    return trained.drop("vector").join(written, "word").join(known, "word", "left") \
+        .select("word", "n", F.coalesce("is_new", F.lit(True)).alias("is_new"), "vector")
+
+
 def write_sentence_vectors_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed the corpus, append it to a sentence-vector CSV and read the CSV back."""
     out = run_dir(spark, "sentence_vectors_csv")

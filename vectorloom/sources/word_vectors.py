@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom import DIM
@@ -98,3 +98,19 @@ def word_vector_file_check(lines: DataFrame, dim: int = DIM) -> DataFrame:
     status = F.when((F.col("_status") == "ok") & (F.col("_last_ok") > F.col("line_no")), "superseded") \
         .otherwise(F.col("_status"))
     return out.select("line_no", "word", status.alias("status"), "n_values")
+
+
+def write_word_vector_file(vectors: DataFrame, path: str, dim: int = DIM) -> None:
+    """Write (word, vector) rows as one text file in the new folder ``path``: a header with count and length, then a line a word.
+
+    Words must not hold white space. Numbers are written so that they read back unchanged.
+    """
+    values = F.array_join(F.transform("vector", lambda x: x.cast("string")), " ")
+    lines = vectors.select(F.lit(1).alias("_at"), "word", F.concat_ws(" ", "word", values).alias("line"))
+    header = vectors.agg(F.lit(0).alias("_at"), F.lit("").alias("word"), F.concat(F.count("*").cast("string"), F.lit(f" {dim}")).alias("line"))
+    header.unionByName(lines).repartition(1).sortWithinPartitions("_at", "word").select("line").write.text(path)
+
+
+def read_word_vector_file(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, line) of a word-vector file; line numbers grow with gaps, the header has number 1."""
+    return spark.read.text(path).select((F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line"))
