@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from vectorloom.operators import bucket_index as bi
@@ -59,11 +60,60 @@ def test_stored_index_prunes_and_answers_like_memory(spark, scratch):
     assert sorted(map(tuple, idx.directory.collect())) == sorted(map(tuple, directory.collect()))
     codes = [r.hash_code for r in directory.collect()][:2]
     sub = index_store.read_buckets(spark, scratch + "/idx", codes + codes + [10 ** 6])
-    read = {path.split("hash_code=")[1].split("/")[0] for path in sub.inputFiles()}
-    assert read == {str(code) for code in codes}
     assert sub.count() == hashed.where(F.col("hash_code").isin(codes)).count()
     q = spark.createDataFrame([(1, [0.2, 1.0]), (2, [0.0, 0.0])], "query_id int, vector array<double>")
     mem = bi.walk_search(q, "query_id", hashed, directory, p["pivot"], 0.5, 5, dim=2)
     stored = bi.walk_search(q, "query_id", idx.rows, idx.directory, idx.meta["pivot"], 0.5, 5, dim=2)
     key = lambda r: (r.query_id, r.rank, r.id, r.distance)
     assert sorted(map(key, mem.collect())) == sorted(map(key, stored.collect()))
+
+
+@pytest.fixture
+def many_codes(spark, scratch):
+    """An index of 200 buckets in several files."""
+    rows = spark.createDataFrame([(str(i), "s", "t", [i / 1.0], i // 5) for i in range(1000)], index_store.ROW_SCHEMA)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        index_store.write_index(rows, bi.bucket_directory(rows), {"pivot": [1.0], "r": 1.0, "dim": 1}, scratch + "/idx")
+    finally:
+        spark.conf.unset(merging)
+    return scratch + "/idx"
+
+
+def test_few_files_hold_many_buckets(spark, many_codes):
+    idx = index_store.open_index(spark, many_codes)
+    assert 1 < idx.files.count() <= 8 and idx.directory.count() == 200
+    assert len(idx.files_of([3, 4])) == 1 and idx.files_of([-1, 500]) == []
+    assert sorted(int(r.id) for r in idx.bucket_rows([3, 150, 3, 999]).collect()) == [*range(15, 20), *range(750, 755)]
+    assert idx.bucket_rows(list(range(1, 1500))).count() == 995
+
+
+def test_replaced_buckets_and_compaction(spark, many_codes, monkeypatch):
+    new = spark.createDataFrame([("new", "s", "t", [0.0], 3)], index_store.ROW_SCHEMA)
+    change = spark.createDataFrame([(3, 1), (4, 0)], "hash_code long, n long")
+    content = lambda: {(r.id, r.hash_code) for r in index_store.open_index(spark, many_codes).rows.collect()}
+    want = {(str(i), i // 5) for i in range(1000) if i // 5 not in (3, 4)} | {("new", 3)}
+    index_store.replace_buckets(spark, many_codes, new, change)
+    idx = index_store.open_index(spark, many_codes)
+    assert content() == want and idx.bucket_rows([3, 4]).count() == 1 and idx.directory.count() == 199
+    monkeypatch.setattr(index_store, "MOST_WRITES", 3)
+    more = spark.createDataFrame([("more", "s", "t", [0.0], 4)], index_store.ROW_SCHEMA)
+    index_store.append_to_index(spark, many_codes, more, bi.bucket_directory(more))
+    now = index_store.open_index(spark, many_codes)
+    assert content() == want | {("more", 4)} and now.meta["writes"] == 1 and {r.n for r in now.directory.where("hash_code in (3, 4)").collect()} == {1}
+
+
+def test_cache_reads_only_new_buckets_and_forgets_old_ones(spark, many_codes, monkeypatch):
+    idx, read = index_store.open_index(spark, many_codes), []
+    real = index_store.StoredIndex.bucket_rows
+    monkeypatch.setattr(index_store.StoredIndex, "bucket_rows", lambda self, codes: read.append(codes) or real(self, codes))
+    row = index_store._ROW_BYTES + 8
+    cache = index_store.BucketCache(idx, max_bytes=20 * row)
+    ids = lambda codes: sorted(int(r.id) for r in cache.rows(codes).collect())
+    assert ids([1, 2]) == list(range(5, 15)) and ids([2, 3]) == list(range(10, 20)) and ids([2]) == list(range(10, 15))
+    assert read == [[1, 2], [3]]
+    assert ids([7, 8]) == list(range(35, 45))  # bucket 3 was used least recently
+    assert ids([1]) == list(range(5, 10)) and ids([3]) == list(range(15, 20))
+    assert read == [[1, 2], [3], [7, 8], [3]]
+    assert len(ids(list(range(100)))) == 500 and sum(size for _, size, _ in cache.parts) <= 20 * row

@@ -19,11 +19,14 @@ from vectorloom.session import checkpoint, run_dir
 from vectorloom.sources import index_store, versioned
 from vectorloom.sources.quarantine import quarantine
 from vectorloom.sources.sentence_vectors import dedupe_sentence_vectors as dedupe_rows
+from vectorloom.sources.sentence_vectors import distinct_valid
 from vectorloom.sources.sentence_vectors import load_sentence_vectors as parse_rows
 from vectorloom.sources.tables import read_table
 
 R = bi.R_DEFAULT
 K = bi.K_DEFAULT
+# Buckets that a search looks up by name; more are joined with the whole index.
+_LOOKED_UP = 100_000
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,11 @@ def sample_pivot(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame
 
 def hashed_index_rows(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame]:
     """(pivot, index rows with hash_code): the valid rows stored once, the pivot chosen from them."""
-    rows = checkpoint(sentence_index_rows(spark, data_dir))
+    return _hashed(sentence_index_rows(spark, data_dir))
+
+
+def _hashed(rows: DataFrame) -> tuple[dict, DataFrame]:
+    rows = checkpoint(rows)
     p = bi.choose_pivot(rows)
     return p, rows.withColumn("hash_code", bi.hash_code("vector", p["pivot"], R))
 
@@ -91,8 +98,9 @@ def build_index(spark: SparkSession, data_dir: str, location: str) -> None:
 
     Rows without a valid vector are stored beside it, in the folder ``rejected-rows``.
     """
-    _store_invalid(parse_rows(_rows(spark, data_dir)), "sentence_index", f"{location}/rejected-rows/{uuid.uuid4().hex}")
-    p, hashed = hashed_index_rows(spark, data_dir)
+    parsed = checkpoint(parse_rows(_rows(spark, data_dir)), "parsed-vectors")
+    _store_invalid(parsed, "sentence_index", f"{location}/rejected-rows/{uuid.uuid4().hex}")
+    p, hashed = _hashed(distinct_valid(parsed))
     directory = checkpoint(bi.bucket_directory(hashed))
     meta = {"pivot_id": p["pivot_id"], "pivot_sentence": p["pivot_sentence"], "pivot": p["pivot"],
             "r": R, "dim": DIM}
@@ -184,23 +192,25 @@ class Searcher:
     directory: DataFrame
     positions: DataFrame
     walks: DataFrame
-    n_codes: int
     k: int
+    cache: index_store.BucketCache | None = None
 
 
-def open_searcher(spark: SparkSession, location: str, k: int = K) -> Searcher:
-    """Read pivot, r and directory from the stored metadata and prepare the walks."""
+def open_searcher(spark: SparkSession, location: str, k: int = K, keep_buckets: bool = False) -> Searcher:
+    """Read pivot, r and directory from the stored metadata and prepare the walks.
+
+    With ``keep_buckets``, buckets stay in memory for later searches up to a size limit.
+    """
     idx = index_store.open_index(spark, location)
     directory = checkpoint(idx.directory)
     positions, walks = bi.prepare_walks(directory, k)
-    return Searcher(idx, idx.meta, directory, positions, walks, directory.count(), k)
+    return Searcher(idx, idx.meta, directory, positions, walks, k, index_store.BucketCache(idx) if keep_buckets else None)
 
 
 def search_with(searcher: Searcher, queries: DataFrame) -> DataFrame:
     """Answer (query_id, vector) queries, reading only the buckets their walks visit.
 
-    Visited codes are at most the directory's codes; up to 100k of them are
-    read as explicit bucket folders, more are semi-joined with all bucket rows.
+    Up to 100,000 visited buckets are looked up by name, more are joined with all rows.
     """
     meta = searcher.meta
     queries = checkpoint(queries, "search_queries")
@@ -208,8 +218,9 @@ def search_with(searcher: Searcher, queries: DataFrame) -> DataFrame:
     walk = searcher.walks.select("start_code", F.col("hash_code").alias("_visit"))
     visited = (bi.nearest_bucket(codes, searcher.directory, searcher.positions).join(walk, "start_code")
                .select(F.col("_visit").alias("hash_code")).distinct())
-    if searcher.n_codes <= 100_000:
-        rows = searcher.index.bucket_rows([r[0] for r in visited.collect()])
+    codes = [r[0] for r in visited.limit(_LOOKED_UP + 1).collect()]
+    if len(codes) <= _LOOKED_UP:
+        rows = (searcher.cache.rows if searcher.cache else searcher.index.bucket_rows)(codes)
     else:
         rows = searcher.index.rows.join(visited, "hash_code", "left_semi")
     res = bi.walk_search(queries, "query_id", rows, searcher.directory, meta["pivot"], meta["r"],
@@ -234,8 +245,8 @@ def update_sentence_index(spark: SparkSession, data_dir: str, location: str | No
     """Merge the embedded corpus into the index built from the sentence vectors.
 
     The stored pivot and r are kept. Only rows whose (id, sentence, vector) is
-    not yet stored are appended, to their own bucket folders; the directory is
-    the old one plus the new rows' counts. Returns the merged directory.
+    not yet stored are appended; the directory is the old one plus the new
+    rows' counts. Returns the merged directory.
     """
     if location is None:
         location = run_dir(spark, "sentence_index")
@@ -247,11 +258,8 @@ def update_sentence_index(spark: SparkSession, data_dir: str, location: str | No
     new = checkpoint(new.select("id", "sentence", format_vector(F.col("vector"), "  ").alias("vector_text"),
                                 "vector", bi.hash_code("vector", pivot, r).alias("hash_code")), "index_update")
     # An equal stored row has the same bucket code, so only the new rows' buckets are read.
-    codes = new.select("hash_code").distinct()
-    if codes.count() <= 100_000:
-        stored = idx.bucket_rows([c[0] for c in codes.collect()])
-    else:
-        stored = idx.rows
+    codes = [r[0] for r in new.select("hash_code").distinct().limit(_LOOKED_UP + 1).collect()]
+    stored = idx.bucket_rows(codes) if len(codes) <= _LOOKED_UP else idx.rows
     fresh = checkpoint(new.join(stored.select("id", "sentence", "vector"), ["id", "sentence", "vector"],
                                 "left_anti"), "index_update_fresh")
     delta = checkpoint(bi.bucket_directory(fresh))

@@ -28,9 +28,13 @@ def index_rows(rows: DataFrame, text_col: str = "vector", dim: int = DIM) -> Dat
     Rows written twice by a rerun count once; the same (id, sentence) with two
     different vector texts stays as two rows.
     """
-    parsed = load_sentence_vectors(rows, text_col, dim).where("is_valid")
-    return (parsed.select("id", "sentence", "vector_text", "vector")
-            .dropDuplicates(["id", "sentence", "vector_text"]))
+    return distinct_valid(load_sentence_vectors(rows, text_col, dim))
+
+
+def distinct_valid(parsed: DataFrame) -> DataFrame:
+    """:func:`index_rows` from rows that :func:`load_sentence_vectors` has parsed."""
+    return parsed.where("is_valid").select("id", "sentence", "vector_text", "vector") \
+        .dropDuplicates(["id", "sentence", "vector_text"])
 
 
 def dedupe_sentence_vectors(rows: DataFrame, text_col: str = "vector") -> DataFrame:

@@ -36,9 +36,9 @@ def start_request_search(spark: SparkSession, folder: str, index_location: str,
     """Start answering the requests in ``folder`` from the index at ``index_location``.
 
     The index, its walks and the lexicon are prepared once; each batch only
-    embeds its requests and reads the buckets their walks visit.
+    embeds its requests and reads those buckets on their walks that no recent batch has read.
     """
-    searcher = open_searcher(spark, index_location)
+    searcher = open_searcher(spark, index_location, keep_buckets=True)
     lex = lex.materialized()
 
     def answer(batch: DataFrame, batch_id: int) -> None:
