@@ -51,6 +51,41 @@ def test_damaged_records_are_reported():
         list(warc.frames(frame[:-3]))
 
 
+def foreign_record(version="1.0", kind="response", content="application/http; msgtype=response", block=b"", extra=""):
+    head = f"WARC/{version}\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:0f-a1>\r\nContent-Type: {content}\r\n{extra}"
+    return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_records_of_other_writers():
+    """Made-up records as public archives hold them."""
+    page = warc.parse_record(foreign_record(block=b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>"))
+    assert (page["payload"], page["payload_bytes"], page["payload_digest"]) == (b"<p>", 3, warc.base32_sha1(b"<p>"))
+    assert page["record_name"] == "<urn:uuid:0f-a1>" and page["record_id"] is None
+    info = warc.parse_record(foreign_record("1.1", "warcinfo", "application/warc-fields", b"software: x\r\n\r\n"))
+    assert (info["record_type"], info["payload"]) == ("warcinfo", b"software: x\r\n\r\n")
+    assert warc.parse_record(foreign_record(kind="request", block=b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"))["payload"] == b""
+    assert warc.parse_record(foreign_record(extra="WARC-Payload-Digest: sha256:00\r\n"))["payload"] == b""
+    with pytest.raises(ValueError):
+        warc.parse_record(foreign_record(extra="WARC-Block-Digest: sha1:AAAA\r\n"))
+
+
+def test_dictionaries_may_be_compressed():
+    records = [warc.record_bytes(i, "u", b"payload %d of many alike" % i, None) for i in range(300)]
+    words = zstandard.train_dictionary(4096, records)
+    frame = zstandard.ZstdCompressor(dict_data=words).compress(records[7])
+    for held in (words.as_bytes(), zstandard.compress(words.as_bytes())):
+        start = warc.DICTIONARY_FRAME + len(held).to_bytes(4, "little") + held
+        assert list(warc.frames(start + frame)) == [records[7]]
+
+
+def test_a_rule_on_one_path_leaves_the_rest_of_a_host(spark):
+    pages = [(1, "http://a.org/es/1", None), (2, "http://a.org/en/1", None), (3, "http://a.org/fr/1", None),
+             (4, "http://b.org/es/1", None), (5, "http://b.org/es/2", None), (6, "http://b.org/en/1", None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.id: r.verdict for r in url_filter.judge_pages(table, [("block", "org", "/es/")]).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block", 6: "block"}
+
+
 def test_verdicts_follow_rules_and_links(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/x/")]
     link = '<a href="https://{}/x">'

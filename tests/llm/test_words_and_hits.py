@@ -67,3 +67,16 @@ def test_licenses(make_docs):
     assert got[5, len(notice) + 1].labels == ["bsd"] and got[5, len(notice) + 1].score >= 0.8
     assert got[6, 4].labels == [] and got[6, 4].score < 0.8
     assert license_scan.license_matches(make_docs([])).count() == 0
+
+
+def test_any_paragraph_of_a_license_is_found(make_docs):
+    quotes = {1: ("mit", "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
+                         "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."),
+              2: ("bsd", "* Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                         "following disclaimer."),
+              3: ("apache-2", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+                              "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+              4: ("", "The software is provided to all who ask, with a warranty.")}
+    docs = make_docs([(i, f"some words before {text} and after") for i, (_, text) in quotes.items()])
+    got = {r.id: ",".join(r.labels) for r in license_scan.license_matches(docs).collect()}
+    assert got == {i: label for i, (label, _) in quotes.items()}

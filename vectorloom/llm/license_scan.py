@@ -21,18 +21,42 @@ PHRASES = {
     "apache-2": ["apache license version 2"],
     "cc-by-nc": ["cc by nc"],
 }
-# Opening sentences of common licenses and notices, found even with small changes.
+# Paragraphs of common licenses and notices, found even with small changes. Each is a text of its
+# own, so that a document which quotes any one of them is found.
 NOTICES = {
     "mit": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files the software to deal in the software without restriction",
+            "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+            "copies of the software and to permit persons to whom the software is furnished to do so",
+            "the above copyright notice and this permission notice shall be included in all copies or substantial portions "
+            "of the software",
+            "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+            "warranties of merchantability fitness for a particular purpose and noninfringement",
+            "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether "
+            "in an action of contract tort or otherwise arising from out of or in connection with the software",
             "released under the mit license", "the mit license"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+            "granted provided that the above copyright notice and this permission notice appear in all copies",
+            "the software is provided as is and the author disclaims all warranties with regard to this software"],
     "apache-2": ["licensed under the apache license version 2 0 the license you may not use this file except in "
-                 "compliance with the license"],
+                 "compliance with the license",
+                 "unless required by applicable law or agreed to in writing software distributed under the license is "
+                 "distributed on an as is basis without warranties or conditions of any kind either express or implied",
+                 "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable "
+                 "copyright license to reproduce prepare derivative works of"],
     "gpl-3": ["this work is licensed under the gnu general public license version 3",
               "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-              "general public license"],
+              "general public license",
+              "this program is distributed in the hope that it will be useful but without any warranty without even the "
+              "implied warranty of merchantability or fitness for a particular purpose"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided "
-            "that the following conditions are met"],
+            "that the following conditions are met",
+            "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+            "disclaimer",
+            "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+            "following disclaimer in the documentation and or other materials provided with the distribution",
+            "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+            "products derived from this software without specific prior written permission"],
     "mpl-2": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
     "cc-by-nc": ["licensed under a creative commons attribution noncommercial"],
     "cc-by-sa": ["licensed under a creative commons attribution sharealike"],

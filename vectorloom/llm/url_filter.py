@@ -55,13 +55,16 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, toleran
     """
     first = F.col("weight") * (1 - damping)
     ranks = checkpoint(seeds.select("kind", "host", first.alias("rank"), first.alias("added")), "host-seeds")
+    # Each host also has a way to itself that carries its rank, so a step reads the ranks once.
+    hosts = edges.select("kind", "a").union(edges.select("kind", "b")).union(seeds.select("kind", "host")).distinct()
+    ways = checkpoint(edges.unionByName(hosts.withColumn("b", F.col("a")), allowMissingColumns=True), "host-ways")
     reached, settled = ranks.count(), False
     while not settled:
         for _ in range(_STORE_EVERY):
-            moved = join_frequent(edges, ranks.select("kind", F.col("host").alias("a"), "added"), ["kind", "a"]) \
-                .select("kind", F.col("b").alias("host"), (F.col("added") * F.col("share") * damping).alias("added"))
-            ranks = ranks.select("kind", "host", "rank", F.lit(0.0).alias("added")) \
-                .unionByName(moved.withColumn("rank", F.col("added"))) \
+            new = F.coalesce(F.col("added") * F.col("share") * damping, F.lit(0.0))
+            ranks = join_frequent(ways, ranks.withColumnRenamed("host", "a"), ["kind", "a"]) \
+                .select("kind", F.col("b").alias("host"), F.when(F.col("share").isNull(), F.col("rank")).otherwise(new).alias("rank"),
+                        new.alias("added")) \
                 .groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("added").alias("added"))
         ranks = checkpoint(ranks, "host-ranks")
         before = reached
@@ -77,16 +80,20 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     The longest fitting rule decides. Without one, a page is blocked when its host's distrust
     is above its trust, and allowed otherwise; so hosts that no chain of links ties to a
     blocked one are allowed. Each page with a rule gives its host the same weight, however
-    many there are, so pages elsewhere do not change a verdict. ``rules`` is a short list; each is
+    many there are, so pages elsewhere do not change a verdict. A host with as many pages that no
+    rule covers as blocked ones is no source of distrust: a rule on one path says little about
+    the rest. ``rules`` is a short list; each is
     (allow or block, host, path). Null urls have an empty host and path; repeated rows are
     judged each on its own; other columns are ignored.
     """
     host, path = url_parts(F.col(url_col))
     judged = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")) \
         .withColumn("match", matching_rule("host", "path", rules))
-    seeds = judged.where("match is not null and host <> ''").groupBy(F.col("match.verdict").alias("kind"), "host") \
-        .agg(F.count("*").cast("double").alias("weight"))
-    weights = checkpoint(seeds, "judged-hosts")
+    count = lambda condition: F.count_if(condition).cast("double")
+    by_host = judged.where("host <> ''").groupBy("host").agg(
+        count(F.col("match.verdict") == "allow").alias("allow"),
+        (count(F.col("match.verdict") == "block") - count(F.col("match").isNull())).alias("block"))
+    weights = checkpoint(by_host.unpivot("host", ["allow", "block"], "kind", "weight").where("weight > 0"), "judged-hosts")
 
     links = checkpoint(host_links(pages, host, html_col), "host-links")
     if links.isEmpty():

@@ -19,11 +19,13 @@ DICTIONARY_FRAME = b"\x5D\x2A\x4D\x18"  # magic number of the skippable frame th
 # An empty skippable frame. Decoders pass over it, so Spark's text writer can end each archive with it.
 EMPTY_FRAME = "P*M\x18\0\0\0\0"
 VERSION = b"WARC/1.1"
+VERSIONS = (VERSION, b"WARC/1.0")
 ARCHIVE_BYTES = 8 << 20
 DICTIONARY_BYTES = 32 << 10
 SAMPLE_RECORDS = 500
+COMPRESSED = b"\x28\xB5\x2F\xFD"  # magic number of an ordinary frame
 _CHUNK = 1 << 16
-RECORDS = """archive string, record_id long, record_type string, uri string, payload binary, payload_bytes long,
+RECORDS = """archive string, record_name string, record_id long, record_type string, uri string, payload binary, payload_bytes long,
              payload_digest string, refers_to long, error string"""
 
 
@@ -58,29 +60,46 @@ def record_bytes(record_id: int | None, uri: str | None, payload: bytes, refers_
     return VERSION + b"\r\n" + "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _check(name: str, digest: str | None, data: bytes) -> None:
+    """Compare a SHA-1 digest in base32 or hexadecimal; other kinds and missing ones can't be wrong."""
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() == "sha1" and value.upper() != base32_sha1(data) and value.lower() != hashlib.sha1(data).hexdigest():
+        raise ValueError(f"{name} digest differs")
+
+
 def parse_record(data: bytes) -> dict:
-    """Fields of a record; raises ValueError if header, length or a digest is not as it should be."""
+    """Fields of a record; raises ValueError if header, length or a digest is not as it should be.
+
+    The payload of an HTTP message is what follows its header, that of any other record the
+    whole block. ``record_id`` and ``refers_to`` are the numbers that record names end in,
+    if they do.
+    """
     head, found, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.split(b"\r\n")
-    if not found or version != VERSION:
-        raise ValueError("not a WARC/1.1 record")
-    fields = {name.strip().lower(): value.strip() for name, _, value in (x.decode().partition(":") for x in lines)}
+    if not found or version not in VERSIONS:
+        raise ValueError("not a record of WARC 1.0 or 1.1")
+    fields = {name.strip().lower(): value.strip() for name, _, value in (x.decode("utf-8", "replace").partition(":") for x in lines)}
     length = fields.get("content-length", "")
     if not length.isdigit() or len(rest) != int(length) + 4 or rest[-4:] != b"\r\n\r\n":
         raise ValueError("block length differs from Content-Length")
     block = rest[:-4]
-    if fields.get("warc-block-digest") != f"sha1:{base32_sha1(block)}":
-        raise ValueError("block digest differs")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    size = int(re.search(rb"(?i)\r\nContent-Length: (\d+)", http)[1])
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    _check("block", fields.get("warc-block-digest"), block)
     revisit = fields.get("warc-type") == "revisit"
-    if not revisit and (len(payload) != size or base32_sha1(payload) != digest):
-        raise ValueError("payload differs from its length or digest")
+    payload, size = block, len(block)
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+        stated = re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)
+        size = int(stated[1]) if stated else len(payload)
+        if not revisit and len(payload) != size:
+            raise ValueError("payload length differs")
+    digest = fields.get("warc-payload-digest")
+    if not revisit:
+        _check("payload", digest, payload)
     number = lambda name: int(m[1]) if (m := re.search(r":(\d+|-\d+)>$", fields.get(name, ""))) else None
-    return {"record_id": number("warc-record-id"), "record_type": fields.get("warc-type"),
+    return {"record_name": fields.get("warc-record-id"), "record_id": number("warc-record-id"), "record_type": fields.get("warc-type"),
             "uri": fields.get("warc-target-uri"), "payload": None if revisit else payload, "payload_bytes": size,
-            "payload_digest": digest, "refers_to": number("warc-refers-to"), "error": None}
+            "payload_digest": digest.removeprefix("sha1:") if digest else base32_sha1(payload),
+            "refers_to": number("warc-refers-to"), "error": None}
 
 
 def frames(archive: bytes) -> Iterator[bytes]:
@@ -91,7 +110,10 @@ def frames(archive: bytes) -> Iterator[bytes]:
         if magic[1:] == DICTIONARY_FRAME[1:] and magic[0] >> 4 == 5:
             size = struct.unpack_from("<I", view, at + 4)[0]
             if magic == DICTIONARY_FRAME and at == 0 and size:
-                dictionary = zstandard.ZstdCompressionDict(bytes(view[8:8 + size]))
+                held = bytes(view[8:8 + size])
+                if held.startswith(COMPRESSED):
+                    held = zstandard.ZstdDecompressor().decompressobj().decompress(held)
+                dictionary = zstandard.ZstdCompressionDict(held)
             at += 8 + size
             continue
         decoder = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
