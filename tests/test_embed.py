@@ -38,3 +38,12 @@ def test_frequent_words_are_joined_apart(spark):
     words = spark.createDataFrame([(w,) for _, text in sentences for w in text.split()] + [(None,)] * 500, "word string")
     assert {(r.word, r.vector and r.vector[0]) for r in frequent_words(words, vocab, 70).collect()} == {
         ("red", 1.0), ("unknown", None), ("the", None)}
+
+
+def test_embedding_neither_explodes_nor_groups_sentences(spark):
+    vocab, stops = vocab_and_stops(spark)
+    df = spark.createDataFrame([(1, "cat dog " * 20_000), (2, None)], "k int, s string")
+    found = embed_sentences(df, ["k"], "s", vocab, stops, dim=2, vocab_rows=4, stop_rows=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Aggregate", "Generate", "Exchange"))
+    assert sorted(tuple(map(str, r)) for r in found.collect()) == [("1", "[0.5, 0.5]"), ("2", "[0.0, 0.0]")]

@@ -117,3 +117,10 @@ def test_cache_reads_only_new_buckets_and_forgets_old_ones(spark, many_codes, mo
     assert ids([1]) == list(range(5, 10)) and ids([3]) == list(range(15, 20))
     assert read == [[1, 2], [3], [7, 8], [3]]
     assert len(ids(list(range(100)))) == 500 and sum(size for _, size, _ in cache.parts) <= 20 * row
+
+
+def test_compressed_sentence_vector_csv_reads_back(spark, scratch):
+    df = spark.createDataFrame([("007", "a， b", [0.1, 1e-5]), ("8", "", [0.0, -2.0])], "id string, sentence string, vector array<double>")
+    write_sentence_vectors(df, scratch + "/csv", compression="gzip")
+    back = read_sentence_vector_csv(spark, scratch + "/csv").select("id", "sentence", parse_vector_text(F.col("vector")).alias("vector"))
+    assert sorted(back.collect()) == sorted(df.collect())

@@ -40,9 +40,10 @@ def start_request_search(spark: SparkSession, folder: str, index_location: str,
     """
     searcher = open_searcher(spark, index_location, keep_buckets=True)
     lex = lex.materialized()
+    words = lex.words()
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        vectors = embed_sentences(batch, ["query_id"], "sentence", lex.vocab, lex.stopwords, **lex.kwargs())
+        vectors = embed_sentences(batch, ["query_id"], "sentence", lex.vocab, lex.stopwords, words=words, **lex.kwargs())
         versioned.publish_keyed(search_with(searcher, vectors), output, f"batch-{batch_id:012d}")
 
     writer = (request_stream(spark, folder, max_files_per_trigger).writeStream
