@@ -2,7 +2,7 @@
 
 
 from tests.conftest import data_root
-from vectorloom.plans import index_jobs
+from vectorloom.plans import delivery_jobs, index_jobs
 from vectorloom.session import shared_dir
 
 
@@ -10,3 +10,10 @@ def test_index_update_compares_sentences_without_their_vectors(spark):
     assert index_jobs.update_sentence_index(spark, f"{data_root()}/sf0.001").count() > 0
     for table in ("index_update", "index_update_fresh"):
         assert set(spark.read.parquet(f"{shared_dir(spark)}/{table}/*").columns) == {"id", "sentence", "hash_code"}
+
+
+def test_delivery_stores_only_what_changed(spark):
+    changes = delivery_jobs.refresh_corpus_vectors(spark, f"{data_root()}/sf0.001")
+    assert changes.where("change = 'kept'").count() > 0
+    stored = spark.read.parquet(f"{shared_dir(spark)}/delivery-changes/*")
+    assert "vector" not in stored.columns and stored.where("change = 'kept'").isEmpty()
