@@ -1,7 +1,9 @@
 """Vectors and texts are many times larger than their keys: intermediate tables must not repeat them."""
 
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from vectorloom.operators.corpus import tokenize_corpus
 from vectorloom.plans import delivery_jobs, index_jobs
 from vectorloom.session import shared_dir
 
@@ -17,3 +19,9 @@ def test_delivery_stores_only_what_changed(spark):
     assert changes.where("change = 'kept'").count() > 0
     stored = spark.read.parquet(f"{shared_dir(spark)}/delivery-changes/*")
     assert "vector" not in stored.columns and stored.where("change = 'kept'").isEmpty()
+
+
+def test_tokens_come_in_parts_whose_sentences_are_stored_once(spark):
+    # Made-up lines of 40,000 characters, each with 20,000 tokens.
+    lines = spark.range(60).select(F.lit("/a.txt").alias("path"), "id", F.concat(F.repeat(F.lit("x "), 20_000), "id").alias("line"))
+    assert tokenize_corpus(lines).rdd.getNumPartitions() > 3
