@@ -47,3 +47,16 @@ def test_embedding_neither_explodes_nor_groups_sentences(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("Aggregate", "Generate", "Exchange"))
     assert sorted(tuple(map(str, r)) for r in found.collect()) == [("1", "[0.5, 0.5]"), ("2", "[0.0, 0.0]")]
+
+
+def test_vectors_are_added_in_the_order_of_words(spark):
+    values = {f"w{i}": 1 / (i + 3) * 10 ** (i % 5) for i in range(40)}
+    vocab = spark.createDataFrame([(w, [v]) for w, v in values.items()], "word string, vector array<double>")
+    texts = [" ".join(list(values)[i::step]) for i in range(5) for step in (1, 2, 3)]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, s string")
+    got = embed_sentences(df, ["k"], "s", vocab, vocab.select("word").limit(0), dim=1, vocab_rows=40, stop_rows=0).collect()
+    for row in got:
+        total = 0.0
+        for word in texts[row.k].split():
+            total += values[word]
+        assert row.vector == [total / len(texts[row.k].split())]
