@@ -75,3 +75,16 @@ def test_lsh_strategies_agree(spark, vectors, monkeypatch):
     assert results[0] == results[1]
     for a, b in results[1][1]:
         assert any(buckets[a][t] == buckets[b][t] for t in buckets[a])
+
+
+def test_close_pairs_are_counted_without_leaving_their_task(spark, vectors):
+    from vectorloom.operators import lsh
+    from vectorloom.operators.near_cells import count_close_pairs
+    v = frame(spark, vectors, "_rid")
+    d = np.sqrt(((vectors[:, None, :] - vectors[None, :, :]) ** 2).sum(-1))
+    assert block_pairs(v.withColumnRenamed("_rid", "_lid"), v, mode="count", threshold=2.0, block_rows=20).count() <= 9
+    for block_rows in (100, 8):
+        assert count_close_pairs(v, 2.0, block_rows) == (d < 2.0).sum()
+    numbered = v.withColumnRenamed("_vec", "vector")
+    model = lsh.fit_lsh(numbered, 1.0, 3, seed=7)
+    assert lsh.count_candidates(model, numbered, 2.5) == lsh.candidate_join(model, numbered, 2.5).count()
