@@ -60,3 +60,12 @@ def test_vectors_are_added_in_the_order_of_words(spark):
         for word in texts[row.k].split():
             total += values[word]
         assert row.vector == [total / len(texts[row.k].split())]
+
+
+@pytest.mark.parametrize("bounded", [True, False])
+def test_word_lists_stay_beside_their_vectors(spark, bounded):
+    vocab, stops = vocab_and_stops(spark)
+    df = spark.createDataFrame([("a", ["cat", "the", "dog"]), ("b", [])], "k string, words array<string>")
+    kw = {"vocab_rows": 4, "stop_rows": 1} if bounded else {}
+    got = embed_sentences(df, ["k", "words"], "words", vocab, stops, dim=2, **kw).collect()
+    assert {r.k: (r.words, r.vector) for r in got} == {"a": (["cat", "the", "dog"], [0.5, 0.5]), "b": ([], [0.0, 0.0])}
