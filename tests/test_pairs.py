@@ -38,6 +38,14 @@ def test_self_knn_excludes_the_row(spark, vectors):
     assert {r._rid for r in ranked if r._lid == 3 and r.rank == 1} == {10}
 
 
+def test_rows_close_together_far_from_zero_emit_few_pairs(spark):
+    vecs = 1000 + 1e-3 * np.random.default_rng(3).normal(size=(300, 10))
+    pairs = block_pairs(frame(spark, vecs[:20], "_lid"), frame(spark, vecs, "_rid"), mode="knn", k=4, block_rows=300).collect()
+    d = np.sqrt(((vecs[:20, None] - vecs[None]) ** 2).sum(-1))
+    assert len(pairs) == 80
+    assert {(r._lid, r._rid) for r in pairs} == {(i, int(j)) for i in range(20) for j in np.argsort(d[i])[:4]}
+
+
 def test_threshold_join_matches_brute_force(spark, vectors):
     v = frame(spark, vectors, "_rid")
     pairs = block_pairs(v.withColumnRenamed("_rid", "_lid"), v, mode="join", threshold=2.0, block_rows=8)
